@@ -191,8 +191,8 @@ def metadata_rows(files_seen: DataFrame, rebuilt_at: dt.datetime) -> DataFrame:
 # names the current one, so readers never see a half-written catalog.
 
 
-def write_snapshot(spark: SparkSession, catalog: Catalog, root: str, label: str | None = None) -> str:
-    """Write the catalog tables to a new snapshot folder below ``root``.
+def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: str, label: str | None = None) -> str:
+    """Write catalog tables (name -> DataFrame) to a new snapshot folder below ``root``.
 
     The snapshot is registered in ``<root>/_log`` only after every table is
     written, so the previous snapshot stays current until this one completes.
@@ -202,7 +202,7 @@ def write_snapshot(spark: SparkSession, catalog: Catalog, root: str, label: str
     root = root.rstrip("/")
     name = label or f"snapshot-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
     path = f"{root}/{name}"
-    for table, df in catalog.tables().items():
+    for table, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{path}/{table}")
     spark.createDataFrame(
         [(path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], "snapshot string, completed_at timestamp"
