@@ -25,6 +25,35 @@ def event_time(timestamp_text: Column) -> Column:
     )
 
 
+SURROGATE_PAIR_ESCAPE = r"(?<!\\)\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}"
+
+
+def _utf8_of_pair(esc: Column) -> Column:
+    """The character of one ``\\uD8xx\\uDCxx`` escape pair, via its UTF-8 bytes."""
+    hi = F.conv(F.substring(esc, 3, 4), 16, 10).cast("long")
+    lo = F.conv(F.substring(esc, 9, 4), 16, 10).cast("long")
+    cp = F.lit(0x10000) + F.shiftleft(hi - 0xD800, 10) + (lo - 0xDC00)
+    b = [F.lit(0xF0) + F.shiftright(cp, 18),
+         F.lit(0x80) + (F.shiftright(cp, 12) % 64),
+         F.lit(0x80) + (F.shiftright(cp, 6) % 64),
+         F.lit(0x80) + (cp % 64)]
+    hexed = F.concat(*[F.lpad(F.hex(x), 2, "0") for x in b])
+    return F.decode(F.unhex(hexed), "UTF-8")
+
+
+def decode_surrogate_escapes(text: Column) -> Column:
+    """Replace escaped surrogate pairs (characters outside the Basic
+    Multilingual Plane, such as emoji) by the characters themselves.
+
+    Spark's JSON writer escapes such characters when it re-serialises an
+    array or object; every other character is already written as is.  Only
+    texts containing an escape pay for the rewrite.
+    """
+    found = F.array_distinct(F.regexp_extract_all(text, F.lit(SURROGATE_PAIR_ESCAPE), 0))
+    fixed = F.aggregate(found, text, lambda acc, esc: F.replace(acc, esc, _utf8_of_pair(esc)))
+    return F.when(text.contains("\\u"), fixed).otherwise(text)
+
+
 def preview(text: Column, length: int = 100) -> Column:
     """The first ``length`` characters (code points) of a text, NULL stays NULL."""
     return F.substring(text, 1, length)

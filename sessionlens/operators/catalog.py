@@ -308,3 +308,99 @@ def incremental_catalog(
     new_manifest = log_files.select("file_path", "size_bytes", "modified_at", F.lit(scan_time).cast("timestamp")
                                     .alias("scanned_at"))
     return Catalog(domains, projects, sessions, metadata, new.file_measures, new.reports), new_manifest
+
+
+# Reference SQL (DuckDB dialect) of the catalog over ``log_lines`` and
+# ``log_files`` views, home /home/dev.  Follows the events CTEs of
+# :mod:`sessionlens.sources.logs` and defines ``files``, ``fm`` (per-file
+# measures), ``dirs2``, ``projects``, ``domains`` and ``sessions``.
+CATALOG_REFERENCE_CTE = """
+files AS (
+    SELECT file_path, project_dir, file_name, size_bytes, modified_at,
+           substr(file_name, 1, length(file_name) - 6) AS session_id
+    FROM log_files
+    WHERE strpos(file_name, '/') = 0 AND suffix(file_name, '.jsonl')
+),
+fm AS (
+    SELECT file_path,
+        arg_min(cwd, line_no) FILTER (WHERE cwd IS NOT NULL AND cwd <> '') AS first_cwd,
+        arg_min(git_branch, line_no) FILTER (WHERE git_branch IS NOT NULL) AS git_branch,
+        min(ts) AS started_at, max(ts) AS last_event_at, count(ts) AS event_count,
+        count(*) AS n_events, count(*) FILTER (WHERE has_message) AS messages,
+        CAST(sum(input_tokens) FILTER (WHERE has_usage) AS BIGINT) AS input_tokens,
+        CAST(sum(output_tokens) FILTER (WHERE has_usage) AS BIGINT) AS output_tokens
+    FROM timed WHERE session_id IS NOT NULL GROUP BY file_path
+),
+dir_cwd AS (
+    SELECT f.project_dir, arg_min(fm.first_cwd, f.file_path) AS cwd
+    FROM files f JOIN fm ON fm.file_path = f.file_path
+    WHERE fm.first_cwd IS NOT NULL GROUP BY f.project_dir
+),
+dir_parts AS (
+    SELECT project_dir, cwd,
+        list_filter(string_split(
+            CASE WHEN starts_with(p1, '/home/dev') THEN substr(p1, 10) ELSE p1 END, '/'), lambda x: x <> '') AS parts
+    FROM (SELECT project_dir, cwd,
+                 CASE WHEN starts_with(cwd, '~') THEN '/home/dev' || substr(cwd, 2) ELSE cwd END AS p1
+          FROM dir_cwd)
+),
+dirs AS (
+    SELECT project_dir, cwd,
+        array_to_string(list_slice(parts, 1, greatest(len(parts) - 1, 0)), '/') AS domain_id,
+        coalesce(parts[len(parts)], '') AS project_name
+    FROM dir_parts
+),
+dirs2 AS (SELECT *, domain_id || '::' || project_name AS project_id FROM dirs),
+files_per_dir AS (SELECT project_dir, count(*) AS n FROM files GROUP BY project_dir),
+projects AS (
+    SELECT d.project_id, any_value(d.project_name) AS project_name, any_value(d.domain_id) AS domain_id,
+        arg_min(d.cwd, d.project_dir) AS cwd, min(d.project_dir) AS project_dir,
+        CAST(sum(coalesce(n.n, 0)) AS BIGINT) AS session_count
+    FROM dirs2 d LEFT JOIN files_per_dir n ON n.project_dir = d.project_dir
+    GROUP BY d.project_id
+),
+domains AS (
+    SELECT domain_id, domain_id AS domain_path, count(*) AS project_count, CAST(sum(session_count) AS BIGINT) AS session_count
+    FROM projects GROUP BY domain_id
+),
+sessions AS (
+    SELECT f.session_id, d.project_id, d.domain_id, f.file_path, fm.git_branch, fm.started_at, fm.last_event_at,
+        coalesce(fm.event_count, 0) AS event_count, false AS indexed
+    FROM files f JOIN dirs2 d ON d.project_dir = f.project_dir
+    LEFT JOIN fm ON fm.file_path = f.file_path
+    QUALIFY row_number() OVER (PARTITION BY f.session_id ORDER BY f.file_path) = 1
+)
+"""
+
+REBUILD_CATALOG_FULL_SQL = """
+SELECT session_id, project_id, domain_id, file_path, git_branch, started_at, last_event_at, event_count, indexed
+FROM sessions
+"""
+
+# Upsert of the stored sessions (``prior_sessions``) with the rebuilt ones.
+UPSERTED_SESSIONS_SQL = """
+SELECT coalesce(o.session_id, n.session_id) AS session_id,
+    CASE WHEN o.session_id IS NOT NULL THEN o.project_id ELSE n.project_id END AS project_id,
+    CASE WHEN o.session_id IS NOT NULL THEN o.domain_id ELSE n.domain_id END AS domain_id,
+    CASE WHEN o.session_id IS NOT NULL THEN o.file_path ELSE n.file_path END AS file_path,
+    CASE WHEN o.session_id IS NOT NULL THEN o.git_branch ELSE n.git_branch END AS git_branch,
+    CASE WHEN o.session_id IS NOT NULL THEN o.started_at ELSE n.started_at END AS started_at,
+    CASE WHEN n.session_id IS NOT NULL THEN n.last_event_at ELSE o.last_event_at END AS last_event_at,
+    CASE WHEN n.session_id IS NOT NULL THEN n.event_count ELSE o.event_count END AS event_count,
+    CASE WHEN o.session_id IS NOT NULL THEN o.indexed ELSE n.indexed END AS indexed
+FROM (SELECT * FROM prior_sessions WHERE file_path IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY event_count DESC NULLS LAST, file_path) = 1) o
+FULL OUTER JOIN sessions n ON o.session_id = n.session_id
+"""
+
+REBUILD_CATALOG_INCREMENTAL_SQL = UPSERTED_SESSIONS_SQL
+
+SESSIONS_PENDING_EXTRACTION_SQL = f"""
+SELECT session_id, project_id, file_path, event_count FROM ({UPSERTED_SESSIONS_SQL}) WHERE NOT indexed
+"""
+
+
+def with_catalog_ctes(body: str) -> str:
+    """Prefix reference SQL with the event and catalog CTEs."""
+    from sessionlens.sources.logs import EVENTS_REFERENCE_CTE
+    return "WITH " + EVENTS_REFERENCE_CTE + ",\n" + CATALOG_REFERENCE_CTE + " " + body

@@ -133,3 +133,88 @@ def daily_activity(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("events"), F.count_if(F.col("has_message")).alias("messages"),
         F.countDistinct("file_path").alias("sessions"),
         F.sum(_usage("input_tokens")).alias("input_tokens"), F.sum(_usage("output_tokens")).alias("output_tokens"))
+
+
+# Reference SQL (DuckDB dialect) over the ``timed`` events CTE of
+# :mod:`sessionlens.sources.logs`.  ``:project``, ``:term`` and ``:branch``
+# stand for the parameters.
+PROJECT_MESSAGE_STATS_SQL = """
+SELECT project, count(*) AS msg_count, count(DISTINCT logged_session_id) AS sessions FROM timed GROUP BY project
+"""
+PROJECT_TOKEN_USAGE_SQL = """
+SELECT project, CAST(sum(input_tokens) AS BIGINT) AS total_input_tokens,
+       CAST(sum(output_tokens) AS BIGINT) AS total_output_tokens
+FROM timed WHERE has_usage GROUP BY project
+"""
+SESSION_ROLE_COUNTS_SQL = """
+SELECT logged_session_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS total_exchanges,
+       count(*) FILTER (WHERE role = 'user') AS user_messages,
+       count(*) FILTER (WHERE role = 'assistant') AS assistant_messages
+FROM timed GROUP BY logged_session_id
+"""
+PROJECT_SESSION_COUNT_SQL = """
+SELECT count(DISTINCT logged_session_id) AS total_sessions FROM timed WHERE project = :project
+"""
+PROJECT_SESSION_SUMMARY_SQL = """
+SELECT logged_session_id, count(*) AS messages, min(ts) AS started, max(ts) AS last_activity
+FROM timed WHERE project = :project GROUP BY logged_session_id
+"""
+SESSION_TOKEN_USAGE_SQL = """
+SELECT logged_session_id, CAST(sum(input_tokens) AS BIGINT) AS input_tokens,
+       CAST(sum(output_tokens) AS BIGINT) AS output_tokens
+FROM timed WHERE project = :project AND has_usage GROUP BY logged_session_id
+"""
+MODEL_TOKEN_USAGE_SQL = """
+SELECT model, count(*) AS replies, CAST(sum(input_tokens) AS BIGINT) AS input_tokens,
+       CAST(sum(output_tokens) AS BIGINT) AS output_tokens
+FROM timed WHERE has_usage GROUP BY model
+"""
+DAILY_ACTIVITY_SQL = """
+SELECT CAST(ts AS DATE) AS day, project_dir, count(*) AS events, count(*) FILTER (WHERE has_message) AS messages,
+       count(DISTINCT file_path) AS sessions,
+       CAST(sum(input_tokens) FILTER (WHERE has_usage) AS BIGINT) AS input_tokens,
+       CAST(sum(output_tokens) FILTER (WHERE has_usage) AS BIGINT) AS output_tokens
+FROM timed WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+SEARCH_MESSAGES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY ts DESC NULLS LAST, file_path, line_no) AS INT) AS rank,
+       file_path, line_no, project, timestamp, content
+FROM timed WHERE contains(content, :term) QUALIFY rank <= 50
+"""
+SEARCH_MESSAGES_IGNORE_CASE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY ts DESC NULLS LAST, file_path, line_no) AS INT) AS rank,
+       file_path, line_no, project, timestamp, content
+FROM timed WHERE contains(lower(content), lower(:term)) QUALIFY rank <= 50
+"""
+USER_MESSAGES_SQL = """
+SELECT file_path, line_no, project, timestamp, content FROM timed WHERE role = 'user'
+"""
+BRANCH_MESSAGES_SQL = """
+SELECT file_path, line_no, project, git_branch, timestamp, content FROM timed WHERE git_branch = :branch
+"""
+PROJECT_MESSAGES_SQL = """
+SELECT file_path, line_no, timestamp, logged_session_id, role, content FROM timed WHERE project = :project
+"""
+PROJECT_SEARCH_SQL = """
+SELECT file_path, line_no, timestamp, logged_session_id, role, content
+FROM timed WHERE project = :project AND contains(content, :term)
+"""
+PROJECT_USER_MESSAGES_SQL = """
+SELECT file_path, line_no, timestamp, logged_session_id, content FROM timed WHERE project = :project AND role = 'user'
+"""
+TOOL_MENTIONS_SQL = """
+SELECT file_path, line_no, project, timestamp, content
+FROM timed WHERE contains(content, 'Bash') OR contains(content, 'Read')
+"""
+RECENT_ACTIVITY_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY ts DESC NULLS LAST, file_path, line_no) AS INT) AS rank,
+       file_path, line_no, project, timestamp, role, substring(content, 1, 100) AS preview
+FROM timed WHERE has_message QUALIFY rank <= 20
+"""
+RECENT_SESSIONS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY started DESC NULLS LAST, logged_session_id ASC NULLS LAST,
+                                project ASC NULLS LAST) AS INT) AS rank, *
+FROM (SELECT logged_session_id, project, count(*) AS exchanges, min(ts) AS started, max(ts) AS ended
+      FROM timed GROUP BY logged_session_id, project)
+QUALIFY rank <= 10
+"""

@@ -91,3 +91,49 @@ def memory_history(chains: DataFrame, memories: DataFrame, changes: DataFrame) -
     c = changes.select("change_id", "memory_id", "action", "old_content", "new_content", "changed_at").distinct()
     return c.join(m, "memory_id").select("root_id", "memory_id", "version", "change_id", "action", "old_content",
                                          "new_content", "changed_at")
+
+
+# Reference SQL (DuckDB dialect) over ``prior_sessions``, ``prior_projects``
+# and ``prior_domains`` (catalog) and the memory tables.
+CATALOG_INTEGRITY_SQL = """
+SELECT 'sessions' AS table_name, 'primary_key:session_id' AS constraint_name, session_id AS key_value, count(*) AS violations
+FROM prior_sessions WHERE session_id IS NOT NULL GROUP BY session_id HAVING count(*) > 1
+UNION ALL SELECT 'projects', 'primary_key:project_id', project_id, count(*) FROM prior_projects
+WHERE project_id IS NOT NULL GROUP BY project_id HAVING count(*) > 1
+UNION ALL SELECT 'domains', 'primary_key:domain_id', domain_id, count(*) FROM prior_domains
+WHERE domain_id IS NOT NULL GROUP BY domain_id HAVING count(*) > 1
+UNION ALL SELECT 'sessions', 'unique:file_path', file_path, count(*) FROM prior_sessions
+WHERE file_path IS NOT NULL GROUP BY file_path HAVING count(*) > 1
+UNION ALL SELECT 'projects', 'unique:cwd', cwd, count(*) FROM prior_projects
+WHERE cwd IS NOT NULL GROUP BY cwd HAVING count(*) > 1
+UNION ALL SELECT 'domains', 'unique:domain_path', domain_path, count(*) FROM prior_domains
+WHERE domain_path IS NOT NULL GROUP BY domain_path HAVING count(*) > 1
+UNION ALL SELECT 'sessions', 'not_null:project_id', session_id, count(*) FROM prior_sessions WHERE project_id IS NULL GROUP BY session_id
+UNION ALL SELECT 'sessions', 'not_null:domain_id', session_id, count(*) FROM prior_sessions WHERE domain_id IS NULL GROUP BY session_id
+UNION ALL SELECT 'sessions', 'not_null:file_path', session_id, count(*) FROM prior_sessions WHERE file_path IS NULL GROUP BY session_id
+UNION ALL SELECT 'projects', 'not_null:project_name', project_id, count(*) FROM prior_projects WHERE project_name IS NULL GROUP BY project_id
+UNION ALL SELECT 'projects', 'not_null:domain_id', project_id, count(*) FROM prior_projects WHERE domain_id IS NULL GROUP BY project_id
+UNION ALL SELECT 'projects', 'not_null:cwd', project_id, count(*) FROM prior_projects WHERE cwd IS NULL GROUP BY project_id
+UNION ALL SELECT 'projects', 'not_null:project_dir', project_id, count(*) FROM prior_projects WHERE project_dir IS NULL GROUP BY project_id
+UNION ALL SELECT 'domains', 'not_null:domain_path', domain_id, count(*) FROM prior_domains WHERE domain_path IS NULL GROUP BY domain_id
+UNION ALL SELECT 'sessions', 'foreign_key:project_id', project_id, count(*) FROM prior_sessions
+WHERE project_id IS NOT NULL AND project_id NOT IN (SELECT project_id FROM prior_projects WHERE project_id IS NOT NULL)
+GROUP BY project_id
+UNION ALL SELECT 'sessions', 'foreign_key:domain_id', domain_id, count(*) FROM prior_sessions
+WHERE domain_id IS NOT NULL AND domain_id NOT IN (SELECT domain_id FROM prior_domains WHERE domain_id IS NOT NULL)
+GROUP BY domain_id
+UNION ALL SELECT 'projects', 'foreign_key:domain_id', domain_id, count(*) FROM prior_projects
+WHERE domain_id IS NOT NULL AND domain_id NOT IN (SELECT domain_id FROM prior_domains WHERE domain_id IS NOT NULL)
+GROUP BY domain_id
+"""
+MEMORY_INTEGRITY_SQL = """
+SELECT DISTINCT 'link_dangling' AS "check", link_id AS item_id, 1::BIGINT AS n FROM memory_links
+WHERE memory_id NOT IN (SELECT memory_id FROM memories) OR related_memory_id NOT IN (SELECT memory_id FROM memories)
+UNION ALL SELECT 'supersedes_missing', memory_id, 1 FROM memories
+WHERE supersedes IS NOT NULL AND supersedes NOT IN (SELECT memory_id FROM memories)
+UNION ALL SELECT 'audit_missing', m.memory_id, 1 FROM memories m
+WHERE NOT EXISTS (SELECT 1 FROM memory_changes c WHERE c.memory_id = m.memory_id
+                  AND c.action = CASE WHEN m.version = 1 THEN 'ADD' ELSE 'UPDATE' END)
+UNION ALL SELECT 'change_repeated', change_id, count(*) FROM memory_changes GROUP BY change_id HAVING count(*) > 1
+UNION ALL SELECT 'embedding_invalid', memory_id, 1 FROM memories WHERE embedding IS NULL OR len(embedding) <> 384
+"""

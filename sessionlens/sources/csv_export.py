@@ -1,10 +1,12 @@
 """CSV export that survives a read-back unchanged.
 
 Spark's CSV defaults escape quotes with a backslash and may trim white
-space; the options below double inner quotes, keep outer spaces, and quote
-every non-NULL value, so quotes, commas, newlines and outer spaces all round
-trip.  NULL is written as an empty, unquoted field and an empty string as
-``""``.
+space; the options below double inner quotes and keep outer spaces.  Values
+holding a quote, comma or line break are quoted; NULL is written as an
+empty, unquoted field and an empty string as ``""``, so every value reads
+back unchanged.  (Spark's writer cannot be told to quote values whose only
+special characters are outer spaces; they are written as they are and read
+back unchanged with white-space trimming off.)
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "quoteAll": "true",
+    "quoteAll": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
@@ -31,6 +33,23 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(**CSV_OPTIONS).mode("errorifexists").csv(path)
 
 
+# Marker for a quoted empty field while reading, so that it is told apart
+# from an unquoted empty field (NULL).
+_EMPTY_MARK = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a folder written by :func:`write_csv` back with its schema."""
-    return spark.read.options(**{**CSV_OPTIONS, "emptyValue": ""}).schema(schema).csv(path)
+    """Read a folder written by :func:`write_csv` back with its schema:
+    ``""`` gives an empty string and an empty field NULL."""
+    from pyspark.sql import functions as F
+    raw = spark.read.options(**{**CSV_OPTIONS, "emptyValue": _EMPTY_MARK}).schema(schema).csv(path)
+    return raw.select(*[
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields])
+
+
+# Reference SQL (DuckDB dialect) of the exported rows, over the events CTEs.
+EXPORT_MESSAGES_CSV_SQL = """
+SELECT project, timestamp, role, content FROM timed WHERE has_message
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sessionlens.functions.events import event_time
+from sessionlens.functions.events import decode_surrogate_escapes, event_time
 from sessionlens.functions.paths import file_name_in_dir, session_id_of
 
 CORRUPT = "_corrupt_record"
@@ -109,7 +109,7 @@ def _event_projection(keep_project_dir: bool) -> list:
         msg.isNotNull().alias("has_message"),
         msg["role"].alias("role"),
         msg["model"].alias("model"),
-        msg["content"].alias("content"),
+        decode_surrogate_escapes(msg["content"]).alias("content"),
         msg["usage"].isNotNull().alias("has_usage"),
         msg["usage"]["input_tokens"].alias("input_tokens"),
         msg["usage"]["output_tokens"].alias("output_tokens"),
@@ -216,3 +216,59 @@ def list_log_files(spark: SparkSession, root: str) -> DataFrame:
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the parse, used to test this module
+# against an independent engine.  Defines common table expressions
+# ``parsed``, ``events`` and ``timed`` (events with ``ts``) over a
+# ``log_lines`` view; prefix a query with ``WITH`` and this text.
+EVENTS_REFERENCE_CTE = r"""
+parsed AS (
+    SELECT file_path, project_dir, line_no,
+           try_cast(regexp_replace(raw, '^\s+|\s+$', '', 'g') AS JSON) AS j
+    FROM log_lines
+),
+events AS (
+    SELECT file_path, line_no, project_dir,
+        CASE WHEN starts_with(file_path, project_dir || '/')
+              AND strpos(substr(file_path, length(project_dir) + 2), '/') = 0
+              AND suffix(substr(file_path, length(project_dir) + 2), '.jsonl')
+             THEN substr(file_path, length(project_dir) + 2, length(file_path) - length(project_dir) - 7) END AS session_id,
+        CASE WHEN json_type(j, '$.sessionId') = 'VARCHAR' THEN j ->> '$.sessionId' END AS logged_session_id,
+        CASE WHEN json_type(j, '$.type') = 'VARCHAR' THEN j ->> '$.type' END AS type,
+        CASE WHEN json_type(j, '$.timestamp') IN ('VARCHAR', 'UBIGINT', 'BIGINT') THEN j ->> '$.timestamp' END AS timestamp,
+        CASE WHEN json_type(j, '$.cwd') = 'VARCHAR' THEN j ->> '$.cwd' END AS cwd,
+        CASE WHEN json_type(j, '$.project') = 'VARCHAR' THEN j ->> '$.project' END AS project,
+        CASE WHEN json_type(j, '$.gitBranch') = 'VARCHAR' THEN j ->> '$.gitBranch' END AS git_branch,
+        coalesce(json_type(j, '$.message') = 'OBJECT', false) AS has_message,
+        CASE WHEN json_type(j, '$.message.role') = 'VARCHAR' THEN j ->> '$.message.role' END AS role,
+        CASE WHEN json_type(j, '$.message.model') = 'VARCHAR' THEN j ->> '$.message.model' END AS model,
+        CASE WHEN json_type(j, '$.message.content') = 'VARCHAR' THEN j ->> '$.message.content'
+             WHEN json_type(j, '$.message.content') IN ('ARRAY', 'OBJECT') THEN CAST(j -> '$.message.content' AS VARCHAR) END AS content,
+        coalesce(json_type(j, '$.message.usage') = 'OBJECT', false) AS has_usage,
+        CASE WHEN json_type(j, '$.message.usage.input_tokens') IN ('UBIGINT', 'BIGINT') THEN CAST(j ->> '$.message.usage.input_tokens' AS BIGINT) END AS input_tokens,
+        CASE WHEN json_type(j, '$.message.usage.output_tokens') IN ('UBIGINT', 'BIGINT') THEN CAST(j ->> '$.message.usage.output_tokens' AS BIGINT) END AS output_tokens
+    FROM parsed
+    WHERE json_type(j) = 'OBJECT'
+),
+timed AS (
+    SELECT *,
+        CASE WHEN regexp_full_match(timestamp, '[0-9]{1,15}') THEN epoch_ms(CAST(timestamp AS BIGINT))
+             WHEN regexp_full_match(timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?(Z|[+-][0-9]{2}:[0-9]{2})')
+             THEN CAST(try_cast(timestamp AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP) END AS ts
+    FROM events
+)
+"""
+
+INGEST_EVENT_LOG_SQL = """
+SELECT file_path, line_no, session_id, logged_session_id, type, timestamp, ts, cwd, project, git_branch,
+       has_message, role, model, content, has_usage, input_tokens, output_tokens
+FROM timed
+"""
+
+
+def with_event_ctes(body: str, params: dict[str, str] | None = None) -> str:
+    """Prefix reference SQL with the event CTEs, substituting ``:name`` literals."""
+    for k, v in (params or {}).items():
+        body = body.replace(k, v)
+    return "WITH " + EVENTS_REFERENCE_CTE + " " + body

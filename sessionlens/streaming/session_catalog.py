@@ -82,3 +82,17 @@ def start_session_catalog(lines: DataFrame, table_path: str, checkpoint: str,
 
 def read_sessions(spark: SparkSession, table_path: str) -> DataFrame | None:
     return latest_version(spark, table_path)
+
+
+# Reference SQL (DuckDB dialect) of the drained table, over the events CTEs.
+STREAM_SESSION_CATALOG_SQL = """
+SELECT l.file_path,
+       substr(l.file_path, length(l.project_dir) + 2, length(l.file_path) - length(l.project_dir) - 7) AS session_id,
+       arg_min(t.git_branch, t.line_no) FILTER (WHERE t.git_branch IS NOT NULL) AS git_branch,
+       min(t.ts) AS started_at, max(t.ts) AS last_event_at, count(t.ts) AS event_count
+FROM log_lines l LEFT JOIN timed t ON t.file_path = l.file_path AND t.line_no = l.line_no
+WHERE starts_with(l.file_path, l.project_dir || '/')
+  AND strpos(substr(l.file_path, length(l.project_dir) + 2), '/') = 0
+  AND suffix(substr(l.file_path, length(l.project_dir) + 2), '.jsonl')
+GROUP BY l.file_path, l.project_dir
+"""
