@@ -183,13 +183,14 @@ def read_log_tree(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def relative_path(uri, root: str):
-    """Path of a file URI relative to ``root``, decoded from URI escapes.
+def relative_path(uri, root: str, encoded: bool = True):
+    """Path of a file relative to ``root``.
 
-    ``_metadata.file_path`` is a URI (``file:/a%20b``); '+' is protected
-    before decoding because URL decoding would turn it into a space.
+    ``_metadata.file_path`` is a URI (``file:/a%20b``) and is decoded, with
+    '+' protected because URL decoding would turn it into a space; the
+    binary-file listing gives raw paths (``file:/a b``, ``encoded=False``).
     """
-    decoded = F.url_decode(F.regexp_replace(uri, r"\+", "%2B"))
+    decoded = F.url_decode(F.regexp_replace(uri, r"\+", "%2B")) if encoded else uri
     stripped = F.regexp_replace(decoded, r"^file:(//)?", "")
     root_path = root[len("file:"):] if root.startswith("file:") else root
     return F.when(stripped.startswith(root_path + "/"), F.substring(stripped, len(root_path) + 2, 1 << 30)) \
@@ -207,7 +208,7 @@ def list_log_files(spark: SparkSession, root: str) -> DataFrame:
         spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
         .select("path", "length", "modificationTime")
     )
-    rel = relative_path(F.col("path"), root)
+    rel = relative_path(F.col("path"), root, encoded=False)
     project_dir = F.split(rel, "/").getItem(0)
     return listing.select(
         rel.alias("file_path"),
