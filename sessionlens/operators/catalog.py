@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -125,7 +126,9 @@ def build_catalog(
     if measures is None:
         if events is None:
             events = parse_events(log_lines)
-        measures = file_measures(events)
+        # One row per file, used by several branches of the catalog plan:
+        # computed once (spilling to disk if needed) instead of once per branch.
+        measures = file_measures(events).persist(StorageLevel.MEMORY_AND_DISK)
     dirs = directory_projects(files, measures, home)
     scan = F.lit(scan_time).cast("timestamp")
 
@@ -191,19 +194,26 @@ def metadata_rows(files_seen: DataFrame, rebuilt_at: dt.datetime) -> DataFrame:
 # names the current one, so readers never see a half-written catalog.
 
 
-def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: str, label: str | None = None) -> str:
+def new_snapshot_path(root: str) -> str:
+    """A fresh snapshot folder name below ``root``."""
+    import uuid
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{root.rstrip('/')}/snapshot-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: str, label: str | None = None,
+                   path: str | None = None, already_written: tuple[str, ...] = ()) -> str:
     """Write catalog tables (name -> DataFrame) to a new snapshot folder below ``root``.
 
     The snapshot is registered in ``<root>/_log`` only after every table is
     written, so the previous snapshot stays current until this one completes.
     """
-    import uuid
-
     root = root.rstrip("/")
-    name = label or f"snapshot-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
-    path = f"{root}/{name}"
+    if path is None:
+        path = f"{root}/{label}" if label else new_snapshot_path(root)
     for table, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{path}/{table}")
+        if table not in already_written:
+            df.write.mode("errorifexists").parquet(f"{path}/{table}")
     spark.createDataFrame(
         [(path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], "snapshot string, completed_at timestamp"
     ).write.mode("append").parquet(f"{root}/_log")
