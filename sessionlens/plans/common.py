@@ -34,3 +34,10 @@ def catalog(spark: SparkSession, data_dir: str) -> Catalog:
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
+
+
+def largest_file_lines(spark: SparkSession, data_dir: str) -> int:
+    """Lines of the largest log file: an upper bound on the events of one
+    session, read from one column without parsing."""
+    from sessionlens.operators.ordering import largest_group_size
+    return largest_group_size(read_table(spark, data_dir, "log_lines").select("file_path"), "file_path")

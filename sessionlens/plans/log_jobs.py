@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sessionlens.operators import cookbook, timeline
 from sessionlens.operators.catalog import session_files
-from sessionlens.plans.common import events, table
+from sessionlens.plans.common import events, largest_file_lines, table
 
 PROJECT = "/home/dev/work/platform-api"
 TERM = "docker"
@@ -93,7 +93,7 @@ def list_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_transcript(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timeline.session_transcript(events(spark, data_dir))
+    return timeline.session_transcript(events(spark, data_dir), largest_file_lines(spark, data_dir))
 
 
 def count_events(spark: SparkSession, data_dir: str) -> DataFrame:
