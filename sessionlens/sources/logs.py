@@ -125,7 +125,23 @@ def parse_events(lines: DataFrame, keep_project_dir: bool = False) -> DataFrame:
     Repeated lines stay separate rows at their own line numbers.  With
     ``keep_project_dir`` the line's project directory is carried along.
     """
-    return classify_lines(lines).where(F.col("line_kind") == "event").select(*_event_projection(keep_project_dir))
+    return events_of(classify_lines(lines), keep_project_dir)
+
+
+def events_of(classified: DataFrame, keep_project_dir: bool = False) -> DataFrame:
+    """Events from lines already tagged by :func:`classify_lines`."""
+    return classified.where(F.col("line_kind") == "event").select(*_event_projection(keep_project_dir))
+
+
+def bad_lines_of(classified: DataFrame) -> DataFrame:
+    """Quarantine rows from lines already tagged by :func:`classify_lines`."""
+    return classified.where(F.col("line_kind") == "bad").select("file_path", "line_no", "raw")
+
+
+def line_counts_of(classified: DataFrame) -> DataFrame:
+    """Per-file line-kind counts from lines already tagged."""
+    return classified.groupBy("file_path").agg(
+        *[F.count_if(F.col("line_kind") == k).alias(f"{k}_lines") for k in LINE_KINDS])
 
 
 def quarantine(lines: DataFrame) -> DataFrame:

@@ -53,7 +53,8 @@ def test_block_top_k_cosine_with_weights(spark, small_left):
         assert [got[(q, i)] for i in range(1, 5)] == [rid for _, rid in scored[:4]]
 
 
-def test_block_pairs_matches_brute_force(spark):
+@pytest.mark.parametrize("small_left", [None, 1000], ids=["tiled", "scan"])
+def test_block_pairs_matches_brute_force(spark, small_left):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((12, 8))
     rows = []
@@ -62,7 +63,8 @@ def test_block_pairs_matches_brute_force(spark):
         rows.append((f"b{i % 2}", f"m{i:02d}", [float(x) for x in v]))
     df = spark.createDataFrame(rows, "blk string, mid string, embedding array<double>")
     got = {(r["id_a"], r["id_b"]) for r in block_pairs(df, block="blk", id_col="mid", min_score=0.9,
-                                                        metric="cos", tile_rows=9).collect()}
+                                                        metric="cos", tile_rows=9,
+                                                        small_left_rows=small_left).collect()}
     want = set()
     for i, (bi, mi, ei) in enumerate(rows):
         for bj, mj, ej in rows[i + 1:]:
