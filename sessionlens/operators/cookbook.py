@@ -218,3 +218,38 @@ FROM (SELECT logged_session_id, project, count(*) AS exchanges, min(ts) AS start
       FROM timed GROUP BY logged_session_id, project)
 QUALIFY rank <= 10
 """
+
+
+# Blocks of structured message content; only the fields tool statistics need.
+CONTENT_BLOCKS = "array<struct<type:string,name:string>>"
+
+
+def tool_usage_stats(events: DataFrame) -> DataFrame:
+    """Tool calls per logged project and tool name, from the ``tool_use``
+    blocks of array content: calls, events holding at least one call,
+    distinct logged sessions, and first and last call time.
+
+    Blocks are parsed from the content text with a declared schema; string
+    content holds no blocks.
+    """
+    blocks = events.where(F.col("content").startswith("[")).select(
+        "project", "logged_session_id", "file_path", "line_no", "ts",
+        F.explode(F.from_json("content", CONTENT_BLOCKS)).alias("b"))
+    calls = blocks.where((F.col("b.type") == "tool_use") & F.col("b.name").isNotNull())
+    return calls.groupBy("project", F.col("b.name").alias("tool_name")).agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count_distinct("file_path", "line_no").alias("events"),
+        F.count_distinct("logged_session_id").alias("sessions"),
+        F.min("ts").alias("first_call"), F.max("ts").alias("last_call"))
+
+
+TOOL_USAGE_STATS_SQL = """
+SELECT project, b ->> 'name' AS tool_name, count(*) AS calls, count(DISTINCT (file_path, line_no)) AS events,
+       count(DISTINCT logged_session_id) AS sessions, min(ts) AS first_call, max(ts) AS last_call
+FROM (SELECT project, logged_session_id, file_path, line_no, ts,
+             unnest(json_extract(CAST(content AS JSON), '$[*]')) AS b
+      FROM timed WHERE starts_with(content, '[') AND json_valid(content)
+        AND json_type(CAST(content AS JSON)) = 'ARRAY')
+WHERE b ->> 'type' = 'tool_use' AND b ->> 'name' IS NOT NULL
+GROUP BY project, b ->> 'name'
+"""

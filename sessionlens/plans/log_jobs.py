@@ -76,6 +76,11 @@ def tool_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cookbook.tool_mentions(events(spark, data_dir), ("Bash", "Read"))
 
 
+def tool_usage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tool calls per project and tool name."""
+    return cookbook.tool_usage_stats(events(spark, data_dir))
+
+
 def recent_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return cookbook.recent_activity(events(spark, data_dir), limit=20)
 

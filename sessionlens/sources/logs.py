@@ -199,6 +199,21 @@ def read_log_tree(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def read_session_file(spark: SparkSession, root: str, file_path: str) -> DataFrame:
+    """The lines of one log file (``file_path`` relative to ``root``), in the
+    log-line shape; a missing file raises, as Spark's reader does.
+
+    Only that file is opened, so a timeline needs no scan of the tree.
+    """
+    root = root.rstrip("/")
+    raw = spark.read.text(f"{root}/{file_path}").select(
+        F.col("value").alias("raw"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"))
+    w = Window.orderBy("_block", "_pos")  # one file: its lines only
+    return raw.select(F.lit(file_path).alias("file_path"), F.lit(file_path.split("/")[0]).alias("project_dir"),
+                      F.row_number().over(w).cast("bigint").alias("line_no"), "raw")
+
+
 def relative_path(uri, root: str, encoded: bool = True):
     """Path of a file relative to ``root``.
 
