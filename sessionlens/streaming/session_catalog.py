@@ -5,9 +5,12 @@ session: first branch by line number (not arrival), first and last event
 time, and the count of lines with a time.  State rows are never evicted
 (there is no watermark: late lines always count), so state grows with the
 number of session files, not lines.  Each micro-batch emits the changed
-sessions (update mode) and ``foreachBatch`` upserts them into a new version
-of the table, ``<table>/v=<batch_id>``; a replayed batch rewrites the same
-version from the same inputs, so restarts never double count.
+sessions with their full current measures (update mode), and
+``foreachBatch`` writes just those rows to ``<table>/batch_id=<n>``, so a
+batch costs its changes, not the table size.  A replayed batch rewrites its
+own folder from the same inputs, so restarts never double count.  Readers
+take the row of the newest batch per session file (merge on read);
+:func:`compact` folds the batches into one.
 """
 
 from __future__ import annotations
@@ -43,28 +46,21 @@ def session_measures(facts: DataFrame) -> DataFrame:
         F.count("ts").alias("event_count"))
 
 
-def latest_version(spark: SparkSession, table_path: str, before: int | None = None) -> DataFrame | None:
-    """The newest complete version of the table (optionally older than ``before``)."""
-    try:
-        versions = spark.read.parquet(f"{table_path}/_versions")
-    except Exception:  # nothing written yet
-        return None
-    if before is not None:
-        versions = versions.where(F.col("version") < before)
-    row = versions.agg(F.max("version")).first()
-    if row is None or row[0] is None:
-        return None
-    return spark.read.parquet(f"{table_path}/v={row[0]}")
+def upsert_batch(changed: DataFrame, batch_id: int, table_path: str) -> None:
+    """Write one batch's changed sessions, replacing an earlier attempt."""
+    changed.select(*SESSION_TABLE_COLUMNS).write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
 
 
-def upsert_batch(changed: DataFrame, batch_id: int, table_path: str) -> None:
-    spark = changed.sparkSession
-    current = latest_version(spark, table_path, before=batch_id)
-    changed = changed.select(*SESSION_TABLE_COLUMNS)
-    merged = changed if current is None else \
-        current.join(changed.select("file_path"), "file_path", "left_anti").unionByName(changed)
-    merged.write.mode("overwrite").parquet(f"{table_path}/v={batch_id}")
-    spark.createDataFrame([(batch_id,)], "version long").write.mode("append").parquet(f"{table_path}/_versions")
+def read_sessions(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current sessions table: per session file, its newest batch's row."""
+    rows = spark.read.parquet(table_path)
+    newest = F.max_by(F.struct(*[F.col(c) for c in SESSION_TABLE_COLUMNS if c != "file_path"]), F.col("batch_id"))
+    return rows.groupBy("file_path").agg(newest.alias("r")).select("file_path", "r.*")
+
+
+def compact(spark: SparkSession, table_path: str, out_path: str) -> None:
+    """Write the current table as one folder (for readers that cannot merge)."""
+    read_sessions(spark, table_path).write.parquet(out_path)
 
 
 def start_session_catalog(lines: DataFrame, table_path: str, checkpoint: str,
@@ -80,9 +76,6 @@ def start_session_catalog(lines: DataFrame, table_path: str, checkpoint: str,
     return writer.start()
 
 
-def read_sessions(spark: SparkSession, table_path: str) -> DataFrame | None:
-    return latest_version(spark, table_path)
-
 
 # Reference SQL (DuckDB dialect) of the drained table, over the events CTEs.
 STREAM_SESSION_CATALOG_SQL = """
