@@ -174,10 +174,12 @@ def read_log_tree(spark: SparkSession, root: str) -> DataFrame:
 
     Returns ``file_path, project_dir, line_no, raw`` with paths relative to the
     root.  Line numbers follow file order: the text source reads each split in
-    order, so (split start, position in split) orders a file's lines; a
-    per-file window then numbers them.  Files are read in parallel; only the
-    numbering shuffles, by file.
+    order, so (split start, position in split) orders a file's lines.  Files
+    are read in parallel; the numbering is a window per file, or a
+    range-partitioned count when one file is too large for a single task.
     """
+    from sessionlens.operators.ordering import positions_in_groups
+
     root = root.rstrip("/")
     raw = (
         spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.jsonl")
@@ -189,12 +191,12 @@ def read_log_tree(spark: SparkSession, root: str) -> DataFrame:
             F.monotonically_increasing_id().alias("_pos"),
         )
     )
+    numbered = positions_in_groups(raw, "_uri", [F.col("_block").asc(), F.col("_pos").asc()], col="_line")
     rel = relative_path(F.col("_uri"), root)
-    w = Window.partitionBy("_uri").orderBy("_block", "_pos")
-    return raw.select(
+    return numbered.select(
         rel.alias("file_path"),
         F.split(rel, "/").getItem(0).alias("project_dir"),
-        F.row_number().over(w).cast("bigint").alias("line_no"),
+        F.col("_line").cast("bigint").alias("line_no"),
         "raw",
     )
 
