@@ -80,8 +80,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """
     parsed = F.from_json("raw", EVENT_JSON_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     blank = F.col("raw").rlike(r"^\s*$")
+    # The parse sits in a one-row generator: filters on parsed fields cannot
+    # be pushed below a generator, so the optimizer does not copy the
+    # (costly) parse into them and each line is parsed exactly once.
     return (
-        lines.withColumn("_j", parsed)
+        lines.select("*", F.explode(F.array(parsed)).alias("_j"))
         .withColumn(
             "line_kind",
             F.when(blank, F.lit("blank"))
