@@ -101,6 +101,11 @@ def session_transcript(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.session_transcript(events(spark, data_dir), largest_file_lines(spark, data_dir))
 
 
+def session_idle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest pause, idle gaps and active time per session file."""
+    return timeline.session_idle_gaps(events(spark, data_dir), largest_session=largest_file_lines(spark, data_dir))
+
+
 def count_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.count_events(events(spark, data_dir), table(spark, data_dir, "log_files"))
 

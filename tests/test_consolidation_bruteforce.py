@@ -51,8 +51,9 @@ def replay(memories, candidates):
     return out
 
 
+@pytest.mark.parametrize("max_block", [None, 0], ids=["blocks", "components"])
 @pytest.mark.parametrize("name", ["sf0.001", "sf0.01", "odd"])
-def test_decisions_equal_sequential_replay(spark, name):
+def test_decisions_equal_sequential_replay(spark, name, max_block):
     folder = os.path.join(data_root(), name)
     if not os.path.isdir(folder):
         pytest.skip(f"no {name} tables")
@@ -60,6 +61,7 @@ def test_decisions_equal_sequential_replay(spark, name):
     cand = spark.read.parquet(f"{folder}/memory_candidates.parquet")
     got = {r["candidate_id"]: (r["action"], None if r["best_similarity"] is None else round(r["best_similarity"], 9),
                                r["target_memory_id"], r["target_candidate_id"])
-           for r in consolidation_decisions(mem, cand).collect()}
+           for r in (consolidation_decisions(mem, cand) if max_block is None
+                     else consolidation_decisions(mem, cand, max_block_candidates=max_block)).collect()}
     want = replay([r.asDict() for r in mem.collect()], [r.asDict() for r in cand.collect()])
     assert got == want
