@@ -11,8 +11,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from sessionlens.session import build_session  # noqa: E402
-
 
 def data_root() -> str:
     """The folder holding sf0.001, sf0.01 and sf0.1 (``TEST_DATA_DIR``)."""
@@ -21,6 +19,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from sessionlens.session import build_session
+
     scratch = tempfile.mkdtemp(prefix="sessionlens-tests-")
     s = build_session("local[4]", "sessionlens-tests", {
         "spark.sql.shuffle.partitions": "8",
