@@ -6,11 +6,13 @@ time, and the count of lines with a time.  State rows are never evicted
 (there is no watermark: late lines always count), so state grows with the
 number of session files, not lines.  Each micro-batch emits the changed
 sessions with their full current measures (update mode), and
-``foreachBatch`` writes just those rows to ``<table>/batch_id=<n>``, so a
-batch costs its changes, not the table size.  A replayed batch rewrites its
-own folder from the same inputs, so restarts never double count.  Readers
-take the row of the newest batch per session file (merge on read);
-:func:`compact` folds the batches into one.
+``foreachBatch`` writes just those rows to a new attempt folder of the
+batch, ``<table>/batch_id=<n>/attempt=<id>``, then records the attempt in
+``<table>/_commits``; a batch costs its changes, not the table size.  A
+replayed batch writes a new attempt from the same inputs and its record
+supersedes the earlier one, so restarts never double count and nothing is
+deleted.  Readers take the newest committed batch's row per session file
+(merge on read); :func:`compact` folds the batches into one folder.
 """
 
 from __future__ import annotations
@@ -47,13 +49,25 @@ def session_measures(facts: DataFrame) -> DataFrame:
 
 
 def upsert_batch(changed: DataFrame, batch_id: int, table_path: str) -> None:
-    """Write one batch's changed sessions, replacing an earlier attempt."""
-    changed.select(*SESSION_TABLE_COLUMNS).write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+    """Write one batch's changed sessions as a new attempt and commit it."""
+    import datetime as dt
+    import uuid
+
+    spark = changed.sparkSession
+    attempt = uuid.uuid4().hex
+    changed.select(*SESSION_TABLE_COLUMNS).write.parquet(f"{table_path}/batch_id={batch_id}/attempt={attempt}")
+    spark.createDataFrame([(batch_id, attempt, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
+                          "batch_id long, attempt string, committed_at timestamp") \
+        .write.mode("append").parquet(f"{table_path}/_commits")
 
 
 def read_sessions(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current sessions table: per session file, its newest batch's row."""
-    rows = spark.read.parquet(table_path)
+    """The current sessions table: per session file, its row from the newest
+    committed batch (the last committed attempt of each batch)."""
+    commits = spark.read.parquet(f"{table_path}/_commits")
+    last = commits.groupBy("batch_id").agg(F.max_by("attempt", "committed_at").alias("attempt"))
+    rows = spark.read.option("basePath", table_path).parquet(f"{table_path}/batch_id=*") \
+        .join(last, ["batch_id", "attempt"], "left_semi")
     newest = F.max_by(F.struct(*[F.col(c) for c in SESSION_TABLE_COLUMNS if c != "file_path"]), F.col("batch_id"))
     return rows.groupBy("file_path").agg(newest.alias("r")).select("file_path", "r.*")
 

@@ -61,7 +61,8 @@ def test_stream_ingest_equals_batch_after_replay(spark, tmp_dir):
     _write_segments(spark, rows, src)
     out, ck = f"{tmp_dir}/out", f"{tmp_dir}/ck"
     start_event_ingest(_stream(spark, src), f"{out}/events", f"{out}/bad", ck).awaitTermination()
-    _drop_last_commit(ck)  # as if the job stopped before committing its last batch
+    _drop_last_commit(f"{ck}/events")  # as if the job stopped before committing its last batch
+    _drop_last_commit(f"{ck}/quarantine")
     start_event_ingest(_stream(spark, src), f"{out}/events", f"{out}/bad", ck).awaitTermination()
     got = sorted(tuple(r) for r in read_events(spark, f"{out}/events").collect())
     want = sorted(tuple(r) for r in parse_events(spark.createDataFrame(rows, SCHEMA)).collect())
