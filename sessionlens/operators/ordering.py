@@ -23,8 +23,10 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
 
 
 def rank_all(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
-    """Rank every row of a small result (a dimension table) by a unique order."""
-    return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
+    """Rank every row by a unique order: one window task when the table is
+    small enough, else a range-partitioned count (see :func:`positions_in_groups`)."""
+    one = df.withColumn("_all", F.lit(0))
+    return positions_in_groups(one, "_all", order, col=rank_col).drop("_all")
 
 
 def positions(df: DataFrame, group: list[str], order: list[Column], col: str = "position",
