@@ -12,7 +12,7 @@ from sessionlens.sources.tables import read_table
 
 # The instant the stored file listing was taken; catalog scan times, rebuild
 # stamps and age computations are relative to it, so results are repeatable.
-LISTED_AT = dt.datetime(2027, 1, 1, 0, 0, 0)
+LISTED_AT = dt.datetime(2027, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 HOME = DEFAULT_HOME
 
 
