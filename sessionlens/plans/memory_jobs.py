@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sessionlens.operators import consolidation, graph, integrity, memory, similarity
 from sessionlens.plans.common import LISTED_AT, prepare, table
