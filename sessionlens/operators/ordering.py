@@ -22,11 +22,12 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def rank_all(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
+def rank_all(df: DataFrame, order: list[Column], rank_col: str = "rank", size_bound: int | None = None) -> DataFrame:
     """Rank every row by a unique order: one window task when the table is
-    small enough, else a range-partitioned count (see :func:`positions_in_groups`)."""
+    small enough, else a range-partitioned count (see :func:`positions_in_groups`).
+    ``size_bound`` is a known upper bound on the rows, saving the count."""
     one = df.withColumn("_all", F.lit(0))
-    return positions_in_groups(one, "_all", order, col=rank_col).drop("_all")
+    return positions_in_groups(one, "_all", order, col=rank_col, largest_group=size_bound).drop("_all")
 
 
 def positions(df: DataFrame, group: list[str], order: list[Column], col: str = "position",
