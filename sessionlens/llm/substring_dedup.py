@@ -27,7 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from sessionlens.llm.documents import ROW_KEY, keyed_texts
+from sessionlens.llm.documents import ROW_KEY, keyed_texts, saved
 from sessionlens.llm.text_arrays import StretchHash, TextBatch, covered, mix, small_slices
 
 
@@ -134,18 +134,19 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     anchors = keyed.select(*row, "text").mapInArrow(
         _find_anchors(window, piece), "anchor long, context long, doc_order long, text_key long, at int")
     shared = anchors.groupBy("anchor").agg(
-        F.min("doc_order").alias("first_doc"), F.max("doc_order").alias("last_doc"),
-        (F.min("context") != F.max("context")).alias("contexts_differ")
-    ).filter("first_doc < last_doc").select("anchor", "contexts_differ")
-    seeds = anchors.join(shared, "anchor")
+        F.min("doc_order").alias("first_doc"), F.max("doc_order").alias("last_doc")
+    ).filter("first_doc < last_doc").select("anchor")
+    seeds = saved(anchors.join(shared, "anchor"), "shared-anchors")
     first = seeds.groupBy("anchor", "context").agg(F.min("doc_order").alias("first_doc"))
-    placed = seeds.join(first, ["anchor", "context"])
+    differ = first.groupBy("anchor").agg((F.count("*") > 1).alias("contexts_differ"))
+    placed = seeds.join(first, ["anchor", "context"]).join(differ, "anchor")
 
     whole = placed.filter("doc_order > first_doc").select(
         *row, F.greatest(F.col("at") - (window - piece), F.lit(0)).alias("low"), (F.col("at") + window).alias("high"))
     open_seeds = placed.filter("doc_order = first_doc and contexts_differ").groupBy(*row).agg(
         F.collect_set("at").alias("anchors"))
-    windows = keyed.select(*row, "text").join(open_seeds, row).mapInArrow(
+    # The texts are dealt out by key once: this join and the last one share the exchange.
+    windows = keyed.join(open_seeds, row).mapInArrow(
         _extend(window, piece), "window long, window_check long, doc_order long, text_key long, at int")
     earliest = windows.groupBy("window", "window_check").agg(
         F.min("doc_order").alias("first_doc"), F.max("doc_order").alias("last_doc")
