@@ -1,0 +1,19 @@
+"""Rows with every odd text, for all text-corpus tests."""
+
+from __future__ import annotations
+
+import os
+from pathlib import Path
+
+import pytest
+
+from made_rows import ODD_TEXTS
+
+# Python workers import the library from this checkout.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [str(Path(__file__).resolve().parents[2]), os.environ.get("PYTHONPATH")]))
+
+@pytest.fixture(scope="session")
+def odd_rows() -> list[tuple]:
+    """Every odd text, one of them under a repeated id, a repeated row, and rows without an id."""
+    rows = [(1000 + i, t) for i, t in enumerate(ODD_TEXTS)]
+    return rows + [rows[3], (1003, "another text under a known id"), (None, "no id"), (None, None), (None, "no id")]
