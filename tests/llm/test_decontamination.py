@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from made_rows import SCHEMA, make_words
+from made_rows import ODD_ROWS, SCHEMA, make_words
 from sessionlens.llm.decontamination import _HammingIndex, drop_contaminated, find_leaks
 
 
@@ -15,9 +15,9 @@ def test_index_finds_all_within_the_radius():
     assert _HammingIndex(entries).within(queries, 3).tolist() == near.tolist()
 
 
-def test_leaks(spark, odd_rows):
+def test_leaks(spark):
     items = [(i, " ".join(make_words(500 + i, n))) for i, n in enumerate((1, 4, 12, 14, 20, 37, 60, 90, 300))]
-    rows, planted = list(odd_rows), set()
+    rows, planted = list(ODD_ROWS), set()
     for i, text in items:
         for doc_id, at in enumerate((0, 7, 150), 10 * i):
             planted.add((doc_id, i))

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 from hypothesis import given, strategies as st
 
-from made_rows import make_words
+from made_rows import ODD_ROWS, make_words
 from sessionlens.llm.line_dedup import common_blocks, deduplicate_lines, patience_align, remove_common_blocks
 
 
@@ -24,8 +24,8 @@ def line(seed: int) -> str:
     return " ".join(make_words(seed, 12))
 
 
-def test_blocks_go_from_the_later_document(spark, odd_rows):
-    rows = [(i, t, len(t or ""), "kept") for i, t in odd_rows] + [
+def test_blocks_go_from_the_later_document(spark):
+    rows = [(i, t, len(t or ""), "kept") for i, t in ODD_ROWS] + [
         (1, "\n".join(line(i) for i in range(6)), 0, "a"),
         (2, "\n".join([line(90), line(2), "", line(3), line(91)]), 0, "b"),
         (3, "\n".join(line(i) for i in range(6)), 0, "c"),

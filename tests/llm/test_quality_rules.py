@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import re
 
-from made_rows import SCHEMA, make_words
+from made_rows import ODD_ROWS, SCHEMA, make_words
 from sessionlens.llm.quality_rules import judge_quality
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -17,10 +17,10 @@ def plain(text):
     return len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(again)
 
 
-def test_measures_and_verdict(spark, odd_rows):
+def test_measures_and_verdict(spark):
     good = [(i, " ".join(make_words(i, 60, "abcde"))) for i in range(40)]
     junk = [(100 + i, " ".join(make_words(i, 60, "vwxyz#"))) for i in range(10)]
-    rows = odd_rows + good + junk + [(200, "same line é\n" * 3 + " ".join(make_words(3, 8) * 2))]
+    rows = ODD_ROWS + good + junk + [(200, "same line é\n" * 3 + " ".join(make_words(3, 8) * 2))]
     labels = spark.createDataFrame([(i, 1, 0) for i in range(20)] + [(5, 1, 0), (100, 0, 0), (None, 1, 0), (1000, None, None)],
                                    "doc_id long, quality int, toxic int")
     docs = spark.createDataFrame(rows, SCHEMA)

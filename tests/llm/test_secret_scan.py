@@ -3,6 +3,7 @@ from __future__ import annotations
 import re
 from dataclasses import replace
 
+from made_rows import ODD_ROWS
 from sessionlens.llm.secret_scan import RULES, find_secrets, scan_new_contents
 
 # Made-up credentials; none of them opens anything.
@@ -17,8 +18,8 @@ def plain(text):
     return [(RULES[i].kind, start, end) for start, i, end in sorted(found)]
 
 
-def test_spans_and_ledger(spark, odd_rows):
-    rows = [(f"path{i % 3}", i, t) for i, (_, t) in enumerate(odd_rows)] + [(f"p{i}", v, t) for i, t in enumerate(TEXTS) for v in (1, 2)]
+def test_spans_and_ledger(spark):
+    rows = [(f"path{i % 3}", i, t) for i, (_, t) in enumerate(ODD_ROWS)] + [(f"p{i}", v, t) for i, t in enumerate(TEXTS) for v in (1, 2)]
     versions = spark.createDataFrame(rows, "path string, blob int, text string")
     found, ledger = find_secrets(versions)
     expected = sorted((p, v, plain(t)) for p, v, t in rows)

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from made_rows import SCHEMA
+from made_rows import ODD_ROWS, SCHEMA
 from sessionlens.llm.substring_dedup import remove_repeated_passages
 
 
@@ -26,10 +26,10 @@ def plain(rows, window):
 
 
 @pytest.mark.parametrize("window", [8, 50])
-def test_equals_plain_lookup(spark, odd_rows, window):
+def test_equals_plain_lookup(spark, window):
     rnd = random.Random(window)
     passages = [" ".join(rnd.choice("abc") for _ in range(rnd.randint(window - 2, 2 * window))) for _ in range(6)]
-    rows = [r for r in odd_rows if len(r[1] or "") < 100_000]
+    rows = [r for r in ODD_ROWS if len(r[1] or "") < 100_000]
     for i in range(60):
         parts = [rnd.choice(passages) if rnd.random() < .5 else " ".join(rnd.choice("abc") for _ in range(rnd.randint(0, 30)))
                  for _ in range(rnd.randint(0, 5))]

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings, strategies as st
 
-from made_rows import SCHEMA, make_words
+from made_rows import ODD_ROWS, SCHEMA, make_words
 from sessionlens.llm.packing import Packer, pack_documents
 from sessionlens.llm.token_ids import tokenizer_path, word_encoder
 from sessionlens.llm.token_records import frame, read_frame, read_record, read_token_records, write_token_records
@@ -29,8 +29,8 @@ def expected_ids(name, text):
     return np.frombuffer(word_encoder(tokenizer_path(name)).whole(text or "") + b"\1\0\0\0", "<u4").tolist()
 
 
-def test_records_come_back_in_order(spark, odd_rows, tmp_dir):
-    rows = odd_rows + [(i * 7 % 50, " ".join(make_words(i, 9))) for i in range(50)]
+def test_records_come_back_in_order(spark, tmp_dir):
+    rows = ODD_ROWS + [(i * 7 % 50, " ".join(make_words(i, 9))) for i in range(50)]
     manifest = write_token_records(spark.createDataFrame(rows, SCHEMA), tmp_dir, tokenizer_path(WORD))
     got = sorted(read_token_records(manifest, tmp_dir).collect(), key=lambda r: r.start)
     order = lambda i: -1 if i is None else i
@@ -66,8 +66,8 @@ def test_packer_leaves_one_open_window(lengths):
     assert all(tier == n for tier, n in sizes[:-1]) and all(n <= tier for tier, n in sizes[-1:])
 
 
-def test_every_id_is_packed_once(spark, odd_rows):
-    rows = [(i, t) for i, t in odd_rows if i != 1003 and i is not None] + [(i, " ".join(make_words(i, 40 * i))) for i in range(40)]
+def test_every_id_is_packed_once(spark):
+    rows = [(i, t) for i, t in ODD_ROWS if i != 1003 and i is not None] + [(i, " ".join(make_words(i, 40 * i))) for i in range(40)]
     got = pack_documents(spark.createDataFrame(rows, SCHEMA).repartition(3), tokenizer_path(BYTE)).collect()
     by_doc, by_sequence = {}, {}
     for r in got:
