@@ -90,7 +90,7 @@ class Packer:
 
 def _pack(tokenizer: str, tiers: tuple[int, ...], step_tokens: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = word_encoder(tokenizer, True), Packer(tiers)
+        encoder, packer = word_encoder(tokenizer), Packer(tiers)
         first = TaskContext.get().partitionId() << 32
         sequence, step, open_steps = first, first, {}
 

@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from collections.abc import Iterable
+import struct
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import accumulate, chain
 
-import numpy as np
+import regex
+from tokenizers import Tokenizer
 
 #: Words that a Python worker remembers; it starts afresh beyond that.
 MAX_WORDS = 1_000_000
-# White space that a space-led word can't be cut from: three in a row, or two at the end.
+
+# How byte-level tokenizers split a text where their file gives no pattern.
+_BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Runs of white space of which a byte-level tokenizer makes tokens that a space can't part.
 _CLUSTERED = re.compile(r"\s{3}|\s\s$|^\s\s")
+# Byte-level vocabularies write printable Latin-1 characters as they are, and other bytes as characters from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_OTHERS = iter(range(256, 512))
+_BYTE_CHARACTERS = [chr(b if b in _PRINTABLE else next(_OTHERS)) for b in range(256)]
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -21,46 +30,69 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class _Memory(dict):
+    """Works out the value of each key once."""
+
+    def __init__(self, work: Callable[[str], bytes]):
+        self.work = work
+
+    def __missing__(self, key: str) -> bytes:
+        self[key] = value = self.work(key)
+        return value
+
+
 class WordEncoder:
     """Encodes texts word by word, with the same ids as encoding them whole.
 
-    That holds for tokenizers whose words never span a space, except that one
-    space may lead a word (``space_leads``) or that white space is dropped.
-    Texts with clustered white space are encoded whole where it matters.
+    It serves byte-level BPE tokenizers that either let one space lead a word,
+    or drop white space and split by a pattern of their own.  A text is cut at
+    its spaces; words met for the first time are split by the tokenizer's
+    pattern, and parts met for the first time go through its model.  Texts that
+    hold a special token, or clustered white space where that matters, are
+    encoded whole.
     """
 
-    def __init__(self, path: str, space_leads: bool):
-        from tokenizers import Tokenizer
-
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer, self.space_leads = Tokenizer.from_file(path), space_leads
-        self.known: dict[str, bytes] = {}
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+        steps = json.loads(self.tokenizer.to_str())["pre_tokenizer"]
+        own = [s["pattern"]["Regex"] for s in steps.get("pretokenizers", []) if s["type"] == "Split"]
+        self.space_leads = not own
+        self.pattern = regex.compile(own[0] if own else _BYTE_LEVEL)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.words, self.parts = _Memory(self._word), _Memory(self._part)
 
-    def _encode(self, texts: list[str]) -> Iterable[bytes]:
-        ids = [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-        data = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
-        ends = [0, *accumulate(4 * len(x) for x in ids)]
-        return (data[a:b] for a, b in zip(ends, ends[1:]))
+    def _part(self, part: str) -> bytes:
+        tokens = self.tokenizer.model.tokenize("".join([_BYTE_CHARACTERS[b] for b in part.encode()]))
+        return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
 
-    def _words(self, text: str) -> list[str]:
+    def _word(self, word: str) -> bytes:
         if not self.space_leads:
-            return (text.lower() if text.isascii() else text).replace("\n", " ").split(" ")
-        if _CLUSTERED.search(text):
-            return [text]
-        first, *rest = text.split(" ")
-        return [first, *[" " + word for word in rest]]
+            word = word.lower() if word.isascii() else self.tokenizer.normalizer.normalize_str(word)
+        return b"".join([self.parts[part] for part in self.pattern.findall(word)])
+
+    def whole(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _encode(self, text: str) -> bytes:
+        if any(s in text for s in self.special) or self.space_leads and _CLUSTERED.search(text):
+            return self.whole(text)
+        if self.space_leads:
+            first, *rest = text.split(" ")
+            words = [first, *[" " + word for word in rest]]
+        else:
+            words = (text.lower() if text.isascii() else text).replace("\n", " ").split(" ")
+        return b"".join(map(self.words.__getitem__, words))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.known) > MAX_WORDS:
-            self.known.clear()
-        words = [self._words(text) for text in texts]
-        new = list(set(chain.from_iterable(words)).difference(self.known))
-        self.known.update(zip(new, self._encode(new)))
-        return [b"".join(map(self.known.__getitem__, own)) for own in words]
+        if len(self.words) > MAX_WORDS:
+            self.words.clear()
+            self.parts.clear()
+        return [self._encode(text) for text in texts]
 
 
 @lru_cache(maxsize=4)
-def word_encoder(path: str, space_leads: bool) -> WordEncoder:
+def word_encoder(path: str) -> WordEncoder:
     """One encoder for each worker process, kept between tasks."""
-    return WordEncoder(path, space_leads)
+    return WordEncoder(path)

@@ -78,7 +78,7 @@ def file_system(folder: str) -> tuple[FileSystem, str]:
 
 def _write(folder: str, tokenizer: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, encoder = TaskContext.get().partitionId(), word_encoder(tokenizer, False)
+        part, encoder = TaskContext.get().partitionId(), word_encoder(tokenizer)
         store, path = file_system(folder)
         name = f"{part:06d}-{uuid.uuid4().hex}"
         offsets, n_ids = [0], 0
