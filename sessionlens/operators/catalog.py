@@ -13,7 +13,6 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +23,7 @@ from sessionlens.functions.paths import (
     session_stem,
     split_project_path,
 )
+from sessionlens.session import written
 from sessionlens.sources.logs import parse_events
 
 DEFAULT_HOME = "/home/dev"
@@ -126,9 +126,8 @@ def build_catalog(
     if measures is None:
         if events is None:
             events = parse_events(log_lines)
-        # One row per file, used by several branches of the catalog plan:
-        # computed once (spilling to disk if needed) instead of once per branch.
-        measures = file_measures(events).persist(StorageLevel.MEMORY_AND_DISK)
+        # One row per file, used by several branches of the catalog plan.
+        measures = written(file_measures(events), "file-measures")
     dirs = directory_projects(files, measures, home)
     scan = F.lit(scan_time).cast("timestamp")
 
@@ -274,6 +273,11 @@ def _upsert(old: DataFrame, new: DataFrame, key: str, columns: list[str], update
     return j.select(*out)
 
 
+def file_manifest(log_files: DataFrame, scan_time: dt.datetime) -> DataFrame:
+    """The files that a rebuild saw, to tell later which have changed."""
+    return log_files.select("file_path", "size_bytes", "modified_at", F.lit(scan_time).cast("timestamp").alias("scanned_at"))
+
+
 def changed_files(listing: DataFrame, manifest: DataFrame) -> DataFrame:
     """Listed files not in the manifest with the same (file_path, size, mtime)."""
     return listing.join(manifest.select("file_path", "size_bytes", "modified_at"),
@@ -301,7 +305,7 @@ def incremental_catalog(
         fresh = file_measures(parse_events(log_lines.join(changed, "file_path", "left_semi")))
         current = session_files(log_files).select("file_path")
         reused = stored.file_measures.join(changed, "file_path", "left_anti").join(current, "file_path", "left_semi")
-        measures = fresh.unionByName(reused)
+        measures = written(fresh.unionByName(reused), "file-measures")
     else:
         measures = None
     new = build_catalog(log_lines, log_files, home=home, scan_time=scan_time, measures=measures)
@@ -315,9 +319,8 @@ def incremental_catalog(
                        if stored.metadata is not None else new.metadata,
                        "key", METADATA_COLUMNS, ["value", "updated_at"]) \
         if stored.metadata is not None else new.metadata
-    new_manifest = log_files.select("file_path", "size_bytes", "modified_at", F.lit(scan_time).cast("timestamp")
-                                    .alias("scanned_at"))
-    return Catalog(domains, projects, sessions, metadata, new.file_measures, new.reports), new_manifest
+    return (Catalog(domains, projects, sessions, metadata, new.file_measures, new.reports),
+            file_manifest(log_files, scan_time))
 
 
 # Reference SQL (DuckDB dialect) of the catalog over ``log_lines`` and

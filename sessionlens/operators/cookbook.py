@@ -229,10 +229,11 @@ def tool_usage_stats(events: DataFrame) -> DataFrame:
     blocks of array content: calls, events holding at least one call,
     distinct logged sessions, and first and last call time.
 
-    Blocks are parsed from the content text with a declared schema; string
-    content holds no blocks.
+    Blocks are parsed from the content text with a declared schema.  ``events``
+    needs ``content_is_text``: a message that merely quotes such blocks calls
+    no tool.
     """
-    blocks = events.where(F.col("content").startswith("[")).select(
+    blocks = events.where(F.col("content").startswith("[") & ~F.col("content_is_text")).select(
         "project", "logged_session_id", "file_path", "line_no", "ts",
         F.explode(F.from_json("content", CONTENT_BLOCKS)).alias("b"))
     calls = blocks.where((F.col("b.type") == "tool_use") & F.col("b.name").isNotNull())

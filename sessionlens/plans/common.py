@@ -21,9 +21,10 @@ def prepare(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def events(spark: SparkSession, data_dir: str, keep_project_dir: bool = False) -> DataFrame:
+def events(spark: SparkSession, data_dir: str, keep_project_dir: bool = False, content_kind: bool = False) -> DataFrame:
     prepare(spark)
-    return parse_events(read_table(spark, data_dir, "log_lines"), keep_project_dir=keep_project_dir)
+    return parse_events(read_table(spark, data_dir, "log_lines"), keep_project_dir=keep_project_dir,
+                        content_kind=content_kind)
 
 
 def catalog(spark: SparkSession, data_dir: str) -> Catalog:

@@ -78,7 +78,7 @@ def tool_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tool_usage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tool calls per project and tool name."""
-    return cookbook.tool_usage_stats(events(spark, data_dir))
+    return cookbook.tool_usage_stats(events(spark, data_dir, content_kind=True))
 
 
 def recent_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def session_transcript(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_idle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Longest pause, idle gaps and active time per session file."""
-    return timeline.session_idle_gaps(events(spark, data_dir), largest_session=largest_file_lines(spark, data_dir))
+    return timeline.session_idle_gaps(events(spark, data_dir))
 
 
 def count_events(spark: SparkSession, data_dir: str) -> DataFrame:

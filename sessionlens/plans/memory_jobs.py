@@ -44,7 +44,7 @@ def consolidate_memories(spark: SparkSession, data_dir: str) -> DataFrame:
     store.write.parquet(f"{out}/memories")
     table(spark, data_dir, "memory_links").unionByName(links).write.parquet(f"{out}/memory_links")
     table(spark, data_dir, "memory_changes").unionByName(changes).write.parquet(f"{out}/memory_changes")
-    return decisions
+    return decisions.select(*consolidation.DECISION_SCHEMA.names)
 
 
 def search_memories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that every job relies on: UTC timestamps, adaptive execution for
 # runtime re-planning (partition coalescing, skew-join splitting, broadcast
@@ -56,3 +56,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path + "/rdd-checkpoints")
     return path
+
+
+def written(df: DataFrame, kind: str) -> DataFrame:
+    """Write an intermediate table to a new run folder and read it back.
+
+    It is computed once, later readers see one state of the source, and lost
+    executors take none of it with them.
+    """
+    path = new_run_dir(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -9,40 +9,23 @@ schema inference, so it scales with the number of executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sessionlens.functions.events import decode_surrogate_escapes, event_time
 from sessionlens.functions.paths import file_name_in_dir, session_id_of
 
-CORRUPT = "_corrupt_record"
-
-USAGE_SCHEMA = T.StructType([
-    T.StructField("input_tokens", T.LongType()),
-    T.StructField("output_tokens", T.LongType()),
-])
-
-MESSAGE_SCHEMA = T.StructType([
-    T.StructField("role", T.StringType()),
-    T.StructField("model", T.StringType()),
-    # A string content comes back as is; an array or object as compact JSON
-    # text in source key order, so text searches also see block contents.
-    T.StructField("content", T.StringType()),
-    T.StructField("usage", USAGE_SCHEMA),
-])
-
 # The declared schema of one log event.  Absent and JSON-null fields are NULL.
-EVENT_JSON_SCHEMA = T.StructType([
-    T.StructField("type", T.StringType()),
-    T.StructField("timestamp", T.StringType()),
-    T.StructField("sessionId", T.StringType()),
-    T.StructField("cwd", T.StringType()),
-    T.StructField("project", T.StringType()),
-    T.StructField("gitBranch", T.StringType()),
-    T.StructField("message", MESSAGE_SCHEMA),
-    T.StructField(CORRUPT, T.StringType()),
-])
+# Scalars are read as variants, which remember whether a value was a string, a
+# number or something else.  Content is read as text: a string comes back as
+# is, an array or object as compact JSON in source key order, so text searches
+# also see block contents.  A message or usage that is no object is NULL.
+EVENT_JSON_SCHEMA = """struct<
+    type variant, timestamp variant, sessionId variant, cwd variant, project variant, gitBranch variant,
+    message struct<role variant, model variant, content string,
+                   usage struct<input_tokens variant, output_tokens variant>>>"""
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 EVENT_COLUMNS = [
     "file_path", "line_no", "session_id", "logged_session_id", "type", "timestamp", "ts", "cwd", "project",
@@ -78,23 +61,56 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     A line is an event when, trimmed of white space, it parses as a JSON
     object; it is blank when nothing is left after trimming.
     """
-    parsed = F.from_json("raw", EVENT_JSON_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    blank = F.col("raw").rlike(r"^\s*$")
+    # As the only element of an array, the object must be all that the line holds.
+    parsed = F.from_json(F.concat(F.lit("["), "raw", F.lit("]")), f"array<{EVENT_JSON_SCHEMA}>", STRICT_JSON)
     # The parse sits in a one-row generator: filters on parsed fields cannot
     # be pushed below a generator, so the optimizer does not copy the
     # (costly) parse into them and each line is parsed exactly once.
     return (
-        lines.select("*", F.explode(F.array(parsed)).alias("_j"))
+        lines.select("*", F.explode(F.array(parsed)).alias("_elements"))
+        .withColumn("_j", F.get("_elements", F.lit(0)))
         .withColumn(
             "line_kind",
-            F.when(blank, F.lit("blank"))
-            .when(F.col("_j").isNotNull() & F.col(f"_j.{CORRUPT}").isNull() & F.trim(F.col("raw")).startswith("{"),
-                  F.lit("event"))
+            F.when(F.col("raw").rlike(r"^\s*$"), F.lit("blank"))
+            .when((F.size("_elements") == 1) & F.col("_j").isNotNull(), F.lit("event"))
             .otherwise(F.lit("bad")),
         )
+        .drop("_elements")
     )
 
 
+def json_text(value: Column) -> Column:
+    """A JSON string as text, NULL for any other value."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+
+
+def json_text_or_digits(value: Column) -> Column:
+    """A JSON string, or a whole number as its digits."""
+    return F.when(F.schema_of_variant(value).rlike(r"^(STRING|BIGINT|DECIMAL\(\d+,0\))$"), F.variant_get(value, "$", "string"))
+
+
+def _whole_number(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.variant_get(value, "$", "bigint"))
+
+
+def _content_is_string() -> Column:
+    """Whether content that looks like JSON was in fact a string; only such content is parsed again."""
+    again = F.from_json("raw", "struct<message struct<content variant>>", STRICT_JSON)
+    return F.coalesce(F.schema_of_variant(again["message"]["content"]) == "STRING", F.lit(False))
+
+
+def _content(text: Column) -> Column:
+    """Spark's JSON writer escapes characters such as emoji in arrays and objects; strings stay as they are."""
+    written = text.rlike(r"^[\[{]") & text.contains("\\u")
+    return F.when(written, F.when(_content_is_string(), text).otherwise(decode_surrogate_escapes(text))).otherwise(text)
+
+
+def content_is_text() -> Column:
+    """Whether an event's content is a string, not an array or object."""
+    text = F.col("_j")["message"]["content"]
+    return F.when(text.rlike(r"^[\[{]"), _content_is_string()).otherwise(text.isNotNull()).alias("content_is_text")
+
+
 def _event_projection(keep_project_dir: bool) -> list:
     j = F.col("_j")
     msg = j["message"]
@@ -102,38 +118,48 @@ def _event_projection(keep_project_dir: bool) -> list:
         F.col("file_path"),
         F.col("line_no").cast("bigint").alias("line_no"),
         session_id_of(F.col("file_path"), F.col("project_dir")).alias("session_id"),
-        j["sessionId"].alias("logged_session_id"),
-        j["type"].alias("type"),
-        j["timestamp"].alias("timestamp"),
-        event_time(j["timestamp"]).alias("ts"),
-        j["cwd"].alias("cwd"),
-        j["project"].alias("project"),
-        j["gitBranch"].alias("git_branch"),
+        json_text(j["sessionId"]).alias("logged_session_id"),
+        json_text(j["type"]).alias("type"),
+        json_text_or_digits(j["timestamp"]).alias("timestamp"),
+        event_time(json_text_or_digits(j["timestamp"])).alias("ts"),
+        json_text(j["cwd"]).alias("cwd"),
+        json_text(j["project"]).alias("project"),
+        json_text(j["gitBranch"]).alias("git_branch"),
         msg.isNotNull().alias("has_message"),
-        msg["role"].alias("role"),
-        msg["model"].alias("model"),
-        decode_surrogate_escapes(msg["content"]).alias("content"),
+        json_text(msg["role"]).alias("role"),
+        json_text(msg["model"]).alias("model"),
+        _content(msg["content"]).alias("content"),
         msg["usage"].isNotNull().alias("has_usage"),
-        msg["usage"]["input_tokens"].alias("input_tokens"),
-        msg["usage"]["output_tokens"].alias("output_tokens"),
+        _whole_number(msg["usage"]["input_tokens"]).alias("input_tokens"),
+        _whole_number(msg["usage"]["output_tokens"]).alias("output_tokens"),
     ]
     if keep_project_dir:
         cols.append(F.col("project_dir"))
     return cols
 
 
-def parse_events(lines: DataFrame, keep_project_dir: bool = False) -> DataFrame:
+def parse_events(lines: DataFrame, keep_project_dir: bool = False, content_kind: bool = False) -> DataFrame:
     """The canonical events table: one row per event line, bad and blank lines dropped.
 
     Repeated lines stay separate rows at their own line numbers.  With
-    ``keep_project_dir`` the line's project directory is carried along.
+    ``keep_project_dir`` the line's project directory is carried along, with
+    ``content_kind`` the flag ``content_is_text``.
     """
-    return events_of(classify_lines(lines), keep_project_dir)
+    return events_of(classify_lines(lines), keep_project_dir, content_kind)
 
 
-def events_of(classified: DataFrame, keep_project_dir: bool = False) -> DataFrame:
+def events_of(classified: DataFrame, keep_project_dir: bool = False, content_kind: bool = False) -> DataFrame:
     """Events from lines already tagged by :func:`classify_lines`."""
-    return classified.where(F.col("line_kind") == "event").select(*_event_projection(keep_project_dir))
+    kind = [content_is_text()] if content_kind else []
+    return classified.where(F.col("line_kind") == "event").select(*_event_projection(keep_project_dir), *kind)
+
+
+def sorted_lines(classified: DataFrame) -> DataFrame:
+    """All lines with their kind: event columns for events, ``raw`` for the others."""
+    event = F.col("line_kind") == "event"
+    cols = [c.alias(n) if n in ("file_path", "line_no") else F.when(event, c).alias(n)
+            for n, c in zip(EVENT_COLUMNS, _event_projection(False))]
+    return classified.select("line_kind", *cols, F.when(~event, F.col("raw")).alias("raw"))
 
 
 def bad_lines_of(classified: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sessionlens.functions.events import event_time
 from sessionlens.functions.paths import session_id_of
-from sessionlens.sources.logs import classify_lines
+from sessionlens.sources.logs import classify_lines, json_text, json_text_or_digits
 
 SESSION_TABLE_COLUMNS = ["file_path", "session_id", "git_branch", "started_at", "last_event_at", "event_count"]
 
@@ -35,8 +35,8 @@ def session_line_facts(lines: DataFrame) -> DataFrame:
     return t.select(
         "file_path", session_id_of(F.col("file_path"), F.col("project_dir")).alias("session_id"),
         F.col("line_no").cast("bigint").alias("line_no"),
-        F.when(is_event, F.col("_j.gitBranch")).alias("git_branch"),
-        F.when(is_event, event_time(F.col("_j.timestamp"))).alias("ts"),
+        F.when(is_event, json_text(F.col("_j.gitBranch"))).alias("git_branch"),
+        F.when(is_event, event_time(json_text_or_digits(F.col("_j.timestamp")))).alias("ts"),
     ).where(F.col("session_id").isNotNull())
 
 

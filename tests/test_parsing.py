@@ -58,8 +58,47 @@ def test_content_text_and_usage(spark):
     assert not got[3]["has_message"] and got[3]["role"] is None and not got[3]["has_usage"]
 
 
+# Made up: lines that look almost right, and what each field must become.
+ODD_LINES = [
+    ('{"type":"user","message":"hello"}', {"type": "user", "has_message": False, "role": None}),
+    ('{"type":"user","message":{"role":"u","usage":"x"}}', {"role": "u", "has_message": True, "has_usage": False}),
+    ('{"message":{"usage":{"input_tokens":12.5,"output_tokens":3}}}', {"has_usage": True, "input_tokens": None, "output_tokens": 3}),
+    ('\t{"type":"user"}', {"type": "user"}),
+    ('{"type":"user"} garbage', None),
+    ('{"type":"user"},{"type":"user"}', None),
+    ('{"type":"user"}{"type":"user"}', None),
+    ("{'type':'user'}", None),
+    ('{"type":NaN}', None),
+    ("null", None),
+    ('{"type":"user","cwd":5,"gitBranch":{"a":1}}', {"type": "user", "cwd": None, "git_branch": None}),
+    (r'{"message":{"role":5,"content":"\\ud83d\\ude00"}}', {"role": None, "content": r"\ud83d\ude00"}),
+    (r'{"message":{"content":"[\\ud83d\\ude00]"}}', {"content": r"[\ud83d\ude00]"}),
+    (r'{"message":{"content":["\ud83d\ude00", {"b":1, "a":2}]}}', {"content": '["\U0001F600",{"b":1,"a":2}]'}),
+]
+
+
+def test_lines_of_unexpected_types(spark):
+    df = lines_df(spark, [raw for raw, _ in ODD_LINES])
+    got = {r["line_no"]: r.asDict() for r in parse_events(df).collect()}
+    bad = {r["line_no"] for r in quarantine(df).collect()}
+    for i, (raw, expected) in enumerate(ODD_LINES, 1):
+        if expected is None:
+            assert i in bad and i not in got, raw
+        else:
+            assert {k: got[i][k] for k in expected} == expected, raw
+
+
 def test_nested_and_other_files_have_no_session(spark):
     df = spark.createDataFrame([("d/sub/a.jsonl", "d", 1, json.dumps({"type": "user"})),
                                 ("d/x.json", "d", 1, json.dumps({"type": "user"}))],
                                "file_path string, project_dir string, line_no long, raw string")
     assert parse_events(df).where(F.col("session_id").isNotNull()).count() == 0
+
+
+def test_quoted_blocks_are_no_tool_calls(spark):
+    from sessionlens.operators.cookbook import tool_usage_stats
+
+    blocks = [{"type": "tool_use", "name": "Bash"}]
+    raws = [json.dumps({"type": "user", "message": {"role": "user", "content": c}}) for c in (blocks, json.dumps(blocks), "text", None)]
+    got = tool_usage_stats(parse_events(lines_df(spark, raws), content_kind=True)).collect()
+    assert [(r.tool_name, r.calls) for r in got] == [("Bash", 1)]

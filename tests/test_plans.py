@@ -16,13 +16,13 @@ def _plan(df) -> str:
                                  log_jobs.project_token_usage, log_jobs.recent_sessions])
 def test_event_queries_parse_once_without_python(spark, small_dir, job):
     plan = _plan(job(spark, small_dir))
-    assert plan.count("from_json") == 1
+    assert plan.count("from_json(ArrayType") == 1
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
-def test_catalog_scans_the_lines_into_one_shared_relation(spark, small_dir):
+def test_catalog_is_built_from_written_measures(spark, small_dir):
     plan = _plan(browse_jobs.list_sessions(spark, small_dir))
-    assert "InMemoryRelation" in plan
+    assert "first_cwd" in plan and "from_json" not in plan
     assert "EvalPython" not in plan
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pytest
 
-from sessionlens.operators.vector_join import block_pairs, block_top_k
+from sessionlens.operators.vector_join import block_pairs, block_top_k, request_top_k
 
 
 def _vectors(rng, n, dim=16, blocks=3):
@@ -14,16 +16,15 @@ def _vectors(rng, n, dim=16, blocks=3):
     return [(f"b{i % blocks}", f"id{i:03d}", [float(x) for x in v[i]]) for i in range(n)]
 
 
-@pytest.mark.parametrize("small_left", [None, 1000], ids=["tiled", "scan"])
-def test_block_top_k_matches_brute_force(spark, small_left):
+@pytest.mark.parametrize("search", [partial(block_top_k, tile_rows=7), partial(request_top_k, request_block=7)], ids=["tiles", "requests"])
+def test_block_top_k_matches_brute_force(spark, search):
     rng = np.random.default_rng(1)
     left = _vectors(rng, 40)
     right = _vectors(rng, 90)
     ldf = spark.createDataFrame([(b, i, e, 3 if n % 2 else None) for n, (b, i, e) in enumerate(left)],
                                 "blk string, qid string, embedding array<double>, k int")
     rdf = spark.createDataFrame(right, "blk string, rid string, embedding array<double>")
-    got = block_top_k(ldf, rdf, block="blk", left_id="qid", right_id="rid", metric="l2", k_col="k", k=5,
-                      tile_rows=7, small_left_rows=small_left).collect()
+    got = search(ldf, rdf, block="blk", left_id="qid", right_id="rid", metric="l2", k_col="k", k=5).collect()
     got = {(r["qid"], r["rank"]): (r["rid"], round(r["score"], 9)) for r in got}
     want = {}
     for n, (b, q, e) in enumerate(left):
@@ -34,8 +35,8 @@ def test_block_top_k_matches_brute_force(spark, small_left):
     assert got == want
 
 
-@pytest.mark.parametrize("small_left", [None, 1000], ids=["tiled", "scan"])
-def test_block_top_k_cosine_with_weights(spark, small_left):
+@pytest.mark.parametrize("search", [partial(block_top_k, tile_rows=7), partial(request_top_k, request_block=7)], ids=["tiles", "requests"])
+def test_block_top_k_cosine_with_weights(spark, search):
     rng = np.random.default_rng(2)
     left = _vectors(rng, 10, blocks=1)
     right = _vectors(rng, 50, blocks=1)
@@ -43,8 +44,8 @@ def test_block_top_k_cosine_with_weights(spark, small_left):
     ldf = spark.createDataFrame(left, "blk string, qid string, embedding array<double>")
     rdf = spark.createDataFrame([(b, r, e, w[r]) for b, r, e in right],
                                 "blk string, rid string, embedding array<double>, w double")
-    got = block_top_k(ldf, rdf, block="blk", left_id="qid", right_id="rid", metric="cos", k=4,
-                      right_weight="w", tile_rows=8, small_left_rows=small_left).collect()
+    got = search(ldf, rdf, block="blk", left_id="qid", right_id="rid", metric="cos", k=4,
+                      right_weight="w").collect()
     got = {(r["qid"], r["rank"]): r["rid"] for r in got}
     for _, q, e in left:
         a = np.array(e)
@@ -53,8 +54,17 @@ def test_block_top_k_cosine_with_weights(spark, small_left):
         assert [got[(q, i)] for i in range(1, 5)] == [rid for _, rid in scored[:4]]
 
 
-@pytest.mark.parametrize("small_left", [None, 1000], ids=["tiled", "scan"])
-def test_block_pairs_matches_brute_force(spark, small_left):
+@pytest.mark.parametrize("search", [partial(block_top_k, tile_rows=7), partial(request_top_k, request_block=7)], ids=["tiles", "requests"])
+@pytest.mark.parametrize("metric", ["l2", "cos"])
+def test_equal_vectors_are_cut_by_id(spark, search, metric):
+    vector = [0.1 * i for i in range(16)]
+    rows = spark.createDataFrame([(0, f"m{i:03d}", vector) for i in range(200)], "b int, rid string, embedding array<double>")
+    asked = spark.createDataFrame([(0, "q", vector), (0, "r", vector[::-1])], "b int, qid string, embedding array<double>")
+    got = search(asked, rows.repartition(5), block="b", left_id="qid", right_id="rid", metric=metric, k=10).collect()
+    assert sorted((r.qid, r["rank"], r.rid) for r in got) == [(q, i + 1, f"m{i:03d}") for q in "qr" for i in range(10)]
+
+
+def test_block_pairs_matches_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((12, 8))
     rows = []
@@ -63,8 +73,7 @@ def test_block_pairs_matches_brute_force(spark, small_left):
         rows.append((f"b{i % 2}", f"m{i:02d}", [float(x) for x in v]))
     df = spark.createDataFrame(rows, "blk string, mid string, embedding array<double>")
     got = {(r["id_a"], r["id_b"]) for r in block_pairs(df, block="blk", id_col="mid", min_score=0.9,
-                                                        metric="cos", tile_rows=9,
-                                                        small_left_rows=small_left).collect()}
+                                                        metric="cos", tile_rows=9).collect()}
     want = set()
     for i, (bi, mi, ei) in enumerate(rows):
         for bj, mj, ej in rows[i + 1:]:
