@@ -23,7 +23,7 @@ BUCKETS = 1 << 15
 #: Labelled documents that the classifier learns from, at most; languages get equal parts.
 SAMPLE = 4_000
 UNKNOWN = "und"
-_SLICE = 1 << 20
+_SLICE = 1 << 17
 
 
 def _characters(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 # Tables and powers wrap around at 64 bits on purpose.
 _BASE = 0x9E3779B97F4A7C15
-_MAX_SLICE_BYTES = 2 << 20
+_MAX_SLICE_BYTES = 1 << 19
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -137,7 +137,7 @@ class TextBatch:
 
 
 def small_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of one slice take about 2 MB, or are one long text."""
+    """Cut batches so that the texts of one slice take about half a megabyte, or are one long text."""
     for batch in batches:
         texts = batch.column(column)
         if not len(texts):

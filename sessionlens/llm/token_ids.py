@@ -19,6 +19,7 @@ MAX_WORDS = 1_000_000
 _BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Runs of white space of which a byte-level tokenizer makes tokens that a space can't part.
 _CLUSTERED = re.compile(r"\s{3}|\s\s$|^\s\s")
+_PAIRED = re.compile(r"\s\s")
 # Byte-level vocabularies write printable Latin-1 characters as they are, and other bytes as characters from 256 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _OTHERS = iter(range(256, 512))
@@ -75,7 +76,7 @@ class WordEncoder:
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _encode(self, text: str) -> bytes:
-        if any(s in text for s in self.special) or self.space_leads and _CLUSTERED.search(text):
+        if any(s in text for s in self.special) or self.space_leads and _PAIRED.search(text) and _CLUSTERED.search(text):
             return self.whole(text)
         if self.space_leads:
             first, *rest = text.split(" ")
