@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionlens.operators.catalog import DEFAULT_HOME, Catalog, build_catalog
+from sessionlens.operators.catalog import DEFAULT_HOME, Catalog, build_catalog, latest_snapshot, read_snapshot
+from sessionlens.session import work_dir
 from sessionlens.sources.logs import parse_events
 from sessionlens.sources.tables import read_table
 
@@ -27,8 +29,20 @@ def events(spark: SparkSession, data_dir: str, keep_project_dir: bool = False, c
                         content_kind=content_kind)
 
 
-def catalog(spark: SparkSession, data_dir: str) -> Catalog:
+def catalog_root(spark: SparkSession, data_dir: str) -> str:
+    """Where all catalog snapshots of one data folder lie."""
+    return f"{work_dir(spark)}/catalogs/{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
+
+
+def catalog(spark: SparkSession, data_dir: str, stored: bool = False) -> Catalog:
+    """The catalog of the current log, or with ``stored`` the one that the last
+    rebuild wrote, which needs no look at the log."""
     prepare(spark)
+    if stored:
+        last = latest_snapshot(spark, catalog_root(spark, data_dir))
+        if last is None:
+            raise FileNotFoundError(f"no catalog was rebuilt for {data_dir}")
+        return read_snapshot(spark, last)
     return build_catalog(read_table(spark, data_dir, "log_lines"), read_table(spark, data_dir, "log_files"),
                          home=HOME, scan_time=LISTED_AT)
 

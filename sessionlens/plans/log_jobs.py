@@ -93,8 +93,11 @@ def event_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.event_records(events(spark, data_dir)).drop("ts")
 
 
-def list_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timeline.list_events(events(spark, data_dir), limit=100, offset=0)
+def list_events(spark: SparkSession, data_dir: str, session_id: str | None = None, limit: int = 100,
+                offset: int = 0) -> DataFrame:
+    """One page of the timeline of one session, or of every session."""
+    ev = events(spark, data_dir)
+    return timeline.list_events(ev if session_id is None else ev.where(ev["session_id"] == session_id), limit, offset)
 
 
 def session_transcript(spark: SparkSession, data_dir: str) -> DataFrame:
