@@ -133,13 +133,16 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     keyed, row = keyed_texts(docs), ROW_KEY
     anchors = keyed.select(*row, "text").mapInArrow(
         _find_anchors(window, piece), "anchor long, context long, doc_order long, text_key long, at int")
-    shared = anchors.groupBy("anchor").agg(
+    # What is looked up by a key is written first.  Both sides of each join are then dealt out
+    # anew, and Spark can split a key that very many documents share.
+    shared = saved(anchors.groupBy("anchor").agg(
         F.min("doc_order").alias("first_doc"), F.max("doc_order").alias("last_doc")
-    ).filter("first_doc < last_doc").select("anchor")
+    ).filter("first_doc < last_doc").select("anchor"), "anchor-hashes")
     seeds = saved(anchors.join(shared, "anchor"), "shared-anchors")
     first = seeds.groupBy("anchor", "context").agg(F.min("doc_order").alias("first_doc"))
     differ = first.groupBy("anchor").agg((F.count("*") > 1).alias("contexts_differ"))
-    placed = seeds.join(first, ["anchor", "context"]).join(differ, "anchor")
+    contexts = saved(first.join(differ, "anchor"), "anchor-contexts")
+    placed = seeds.join(contexts, ["anchor", "context"])
 
     whole = placed.filter("doc_order > first_doc").select(
         *row, F.greatest(F.col("at") - (window - piece), F.lit(0)).alias("low"), (F.col("at") + window).alias("high"))
@@ -148,9 +151,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     # The texts are dealt out by key once: this join and the last one share the exchange.
     windows = keyed.join(open_seeds, row).mapInArrow(
         _extend(window, piece), "window long, window_check long, doc_order long, text_key long, at int")
-    earliest = windows.groupBy("window", "window_check").agg(
+    earliest = saved(windows.groupBy("window", "window_check").agg(
         F.min("doc_order").alias("first_doc"), F.max("doc_order").alias("last_doc")
-    ).filter("first_doc < last_doc").drop("last_doc")
+    ).filter("first_doc < last_doc").drop("last_doc"), "repeated-windows")
     partly = windows.join(earliest, ["window", "window_check"]).filter("doc_order > first_doc").select(
         *row, F.col("at").alias("low"), (F.col("at") + window).alias("high"))
 
