@@ -147,9 +147,10 @@ def remove_common_blocks(docs: DataFrame, min_words: int = 10, rare_docs: int =
     lines = saved(keyed_texts(docs).mapInArrow(
         _hash_lines, "doc_order long, text_key long, lines array<long>, words array<int>"), "line-hashes")
     held = lines.select(*ROW_KEY, F.size("lines").alias("n_lines"), F.explode(F.array_distinct("lines")).alias("line"))
-    shared = held.groupBy("line").agg(
+    # Written, so that the join below can split a line that very many documents hold.
+    shared = saved(held.groupBy("line").agg(
         F.min("doc_order").alias("first_doc"), F.max("doc_order").alias("last_doc"), F.count("*").alias("n_docs")
-    ).filter("first_doc < last_doc").select("line", "first_doc", (F.col("n_docs") <= rare_docs).alias("rare"))
+    ).filter("first_doc < last_doc").select("line", "first_doc", (F.col("n_docs") <= rare_docs).alias("rare")), "shared-lines")
     pairs = held.join(shared, "line").filter("doc_order > first_doc").groupBy(*ROW_KEY, "first_doc", "n_lines").agg(
         F.count("*").alias("n_shared"), F.max("rare").alias("rare")
     ).filter("rare or n_shared >= 3 or 2 * n_shared >= n_lines").select(*ROW_KEY, "first_doc")
