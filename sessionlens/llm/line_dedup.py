@@ -2,7 +2,8 @@
 
 1. **Overlaps.** Each line's hash is counted over all documents.  A document
    is paired with the first document that holds a line of it, if they share a
-   rare line, three lines of any kind, or half of its lines.  Pairing with the
+   line of ``min_words`` words, a rare line, three lines of any kind, or half of
+   its lines.  Pairing with the
    first holder only keeps the number of pairs below the number of lines,
    however many copies there are.
 2. **Alignment.** The two sequences of lines are aligned with patience diff:
@@ -135,8 +136,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_common_blocks(docs: DataFrame, min_words: int = 10, rare_docs: int = 50) -> DataFrame:
     """Delete aligned common blocks from every document but the first that holds them.
 
-    Documents are ordered by ``doc_id``; a line is rare if at most
-    ``rare_docs`` rows hold it.  Returns one row per row of ``docs``:
+    Documents are ordered by ``doc_id``; a line of under ``min_words`` words is
+    rare if at most ``rare_docs`` rows hold it.  Returns one row per row of ``docs``:
     ``document`` (the row without its text, as a struct), ``text``,
     ``lines_removed`` and ``overlaps`` (ids of the earlier documents that its
     removed lines were aligned with).
@@ -146,14 +147,16 @@ def remove_common_blocks(docs: DataFrame, min_words: int = 10, rare_docs: int =
     """
     lines = saved(keyed_texts(docs).mapInArrow(
         _hash_lines, "doc_order long, text_key long, lines array<long>, words array<int>"), "line-hashes")
-    held = lines.select(*ROW_KEY, F.size("lines").alias("n_lines"), F.explode(F.array_distinct("lines")).alias("line"))
+    held = lines.select(*ROW_KEY, F.size("lines").alias("n_lines"), F.explode(
+        F.array_distinct(F.arrays_zip("lines", "words"))).alias("at")).select(
+        *ROW_KEY, "n_lines", F.col("at.lines").alias("line"), (F.col("at.words") >= min_words).alias("long"))
     # Written, so that the join below can split a line that very many documents hold.
     shared = saved(held.groupBy("line").agg(
         F.min("doc_order").alias("first_doc"), F.max("doc_order").alias("last_doc"), F.count("*").alias("n_docs")
     ).filter("first_doc < last_doc").select("line", "first_doc", (F.col("n_docs") <= rare_docs).alias("rare")), "shared-lines")
     pairs = held.join(shared, "line").filter("doc_order > first_doc").groupBy(*ROW_KEY, "first_doc", "n_lines").agg(
-        F.count("*").alias("n_shared"), F.max("rare").alias("rare")
-    ).filter("rare or n_shared >= 3 or 2 * n_shared >= n_lines").select(*ROW_KEY, "first_doc")
+        F.count("*").alias("n_shared"), F.max(F.col("rare") | F.col("long")).alias("telling")
+    ).filter("telling or n_shared >= 3 or 2 * n_shared >= n_lines").select(*ROW_KEY, "first_doc")
 
     # One row for each id; written out, so that a much-copied document's partners can be split over tasks.
     sources = saved(lines.groupBy(F.col("doc_order").alias("first_doc")).agg(

@@ -50,3 +50,9 @@ def test_a_large_group_of_near_copies(spark):
     rows = [(i, "\n".join(body[:4] + [line(1000 + i)] + body[4:])) for i in range(120)]
     got = {r.document.doc_id: r.text for r in remove_common_blocks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got[0] == rows[0][1] and all(got[i] == line(1000 + i) for i in range(1, 120))
+
+
+def test_a_long_line_goes_however_many_documents_hold_it(spark):
+    rows = [(i, "\n".join([*(line(1000 * i + j) for j in range(3)), line(7), line(1000 * i + 9)])) for i in range(1, 121)]
+    got = {r.document.doc_id: r.text for r in remove_common_blocks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [i for i, text in got.items() if line(7) in text.split("\n")] == [1]
