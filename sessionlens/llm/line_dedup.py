@@ -1,11 +1,11 @@
 """Deletes blocks of lines that an earlier document already holds.
 
-1. **Overlaps.** Each line's hash is counted over all documents.  A document
-   is paired with the first document that holds a line of it, if they share a
-   line of ``min_words`` words, a rare line, three lines of any kind, or half of
-   its lines.  Pairing with the
-   first holder only keeps the number of pairs below the number of lines,
-   however many copies there are.
+1. **Overlaps.** Runs of neighbouring lines are hashed.  A document is paired
+   with the first document that holds one of its shortest runs of at least
+   ``min_words`` words, or all of its lines if they have fewer.  These runs
+   cover every block that can be deleted, and pairing with the first holder
+   only keeps the number of pairs in proportion to the number of lines, however
+   many copies there are.
 2. **Alignment.** The two sequences of lines are aligned with patience diff:
    lines that occur once on either side and stand in the same order are
    anchors, and equal lines next to an anchor join it.
@@ -23,10 +23,11 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from sessionlens.llm.documents import ROW_KEY, keyed_texts, row_key, saved
-from sessionlens.llm.text_arrays import TextBatch, small_slices
+from sessionlens.llm.text_arrays import StretchHash, TextBatch, small_slices
 
 
 def _in_order(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -98,6 +99,44 @@ def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [batch.column("doc_order"), batch.column("text_key"), *lists], ["doc_order", "text_key", "lines", "words"])
 
 
+def line_runs(codes: np.ndarray, words: np.ndarray, text: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
+    """First lines and ends of runs of lines, and whether a document is paired by them.
+
+    Runs grow from each line until they have ``min_words`` words, and back from
+    each line likewise.  Those that stay shorter only pair a document that has
+    no other lines.
+    """
+    total = np.r_[0, np.cumsum(words)]
+    text_start, text_end = np.searchsorted(text, text), np.searchsorted(text, text, side="right")
+    ends = np.arange(1, len(codes) + 1)
+    back = np.searchsorted(total, total[1:] - min_words, side="right") - 1
+    full = back >= text_start
+    starts, stops, start, size = [back[full]], [ends[full]], ends - 1, 1
+    while len(start):
+        start = start[start + size <= text_end[start]]
+        starts.append(start)
+        stops.append(start + size)
+        start = start[total[start + size] - total[start] < min_words]
+        size += 1
+    start, stop = np.concatenate(starts), np.concatenate(stops)
+    whole = (start == text_start[start]) & (stop == text_end[start])
+    return start, stop, whole | (total[stop] - total[start] >= min_words)
+
+
+def _hash_runs(min_words: int):
+    """Hashes of the runs of lines of each document."""
+    def hash_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines, words = batch.column("lines"), batch.column("words").flatten().to_numpy()
+            codes, text = lines.flatten().to_numpy().view(np.uint64), pc.list_parent_indices(lines).to_numpy()
+            start, stop, pairing = line_runs(codes, words, text, min_words)
+            rows = batch.select(ROW_KEY).take(pa.array(text[start]))
+            yield pa.RecordBatch.from_arrays(
+                [*rows.columns, pa.array(StretchHash(codes).of(start, stop).view(np.int64)), pa.array(pairing)],
+                [*ROW_KEY, "run", "pairing"])
+    return hash_runs
+
+
 def _align(min_words: int):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,11 +172,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "lines_removed", pa.array(n_gone, pa.int64()))
 
 
-def remove_common_blocks(docs: DataFrame, min_words: int = 10, rare_docs: int = 50) -> DataFrame:
+def remove_common_blocks(docs: DataFrame, min_words: int = 10) -> DataFrame:
     """Delete aligned common blocks from every document but the first that holds them.
 
-    Documents are ordered by ``doc_id``; a line of under ``min_words`` words is
-    rare if at most ``rare_docs`` rows hold it.  Returns one row per row of ``docs``:
+    Documents are ordered by ``doc_id``.  Returns one row per row of ``docs``:
     ``document`` (the row without its text, as a struct), ``text``,
     ``lines_removed`` and ``overlaps`` (ids of the earlier documents that its
     removed lines were aligned with).
@@ -147,16 +185,12 @@ def remove_common_blocks(docs: DataFrame, min_words: int = 10, rare_docs: int =
     """
     lines = saved(keyed_texts(docs).mapInArrow(
         _hash_lines, "doc_order long, text_key long, lines array<long>, words array<int>"), "line-hashes")
-    held = lines.select(*ROW_KEY, F.size("lines").alias("n_lines"), F.explode(
-        F.array_distinct(F.arrays_zip("lines", "words"))).alias("at")).select(
-        *ROW_KEY, "n_lines", F.col("at.lines").alias("line"), (F.col("at.words") >= min_words).alias("long"))
-    # Written, so that the join below can split a line that very many documents hold.
-    shared = saved(held.groupBy("line").agg(
-        F.min("doc_order").alias("first_doc"), F.max("doc_order").alias("last_doc"), F.count("*").alias("n_docs")
-    ).filter("first_doc < last_doc").select("line", "first_doc", (F.col("n_docs") <= rare_docs).alias("rare")), "shared-lines")
-    pairs = held.join(shared, "line").filter("doc_order > first_doc").groupBy(*ROW_KEY, "first_doc", "n_lines").agg(
-        F.count("*").alias("n_shared"), F.max(F.col("rare") | F.col("long")).alias("telling")
-    ).filter("telling or n_shared >= 3 or 2 * n_shared >= n_lines").select(*ROW_KEY, "first_doc")
+    runs = lines.mapInArrow(_hash_runs(min_words), "doc_order long, text_key long, run long, pairing boolean")
+    # Written, so that the join below can split a run that very many documents hold.
+    shared = saved(runs.groupBy("run").agg(
+        F.min("doc_order").alias("first_doc"), F.max(F.when(F.col("pairing"), F.col("doc_order"))).alias("last_doc")
+    ).filter("first_doc < last_doc").select("run", "first_doc"), "shared-runs")
+    pairs = runs.filter("pairing").join(shared, "run").filter("doc_order > first_doc").select(*ROW_KEY, "first_doc").distinct()
 
     # One row for each id; written out, so that a much-copied document's partners can be split over tasks.
     sources = saved(lines.groupBy(F.col("doc_order").alias("first_doc")).agg(
@@ -174,13 +208,13 @@ def remove_common_blocks(docs: DataFrame, min_words: int = 10, rare_docs: int =
     return cut.withColumn("overlaps", F.coalesce("overlaps", F.array().cast("array<long>")))
 
 
-def deduplicate_lines(docs: DataFrame, min_words: int = 10, rare_docs: int = 50) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
     """``docs`` without repeated blocks, and without documents of which nothing is left.
 
     Columns stay as they are, but ``n_chars``, where there is one, counts the
     new text.  Documents that had no text to begin with stay.
     """
-    cut = remove_common_blocks(docs, min_words, rare_docs)
+    cut = remove_common_blocks(docs, min_words)
     left = cut.filter((F.col("lines_removed") == 0) | (F.trim("text") != ""))
     columns = {c: F.col(f"document.`{c}`") for c in docs.columns if c != "text"} | {"text": F.col("text")}
     if "n_chars" in columns:

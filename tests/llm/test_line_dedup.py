@@ -1,9 +1,10 @@
 from __future__ import annotations
 
+import numpy as np
 from hypothesis import given, strategies as st
 
 from made_rows import ODD_ROWS, make_words
-from sessionlens.llm.line_dedup import common_blocks, deduplicate_lines, patience_align, remove_common_blocks
+from sessionlens.llm.line_dedup import common_blocks, deduplicate_lines, line_runs, patience_align, remove_common_blocks
 
 
 @given(st.lists(st.integers(0, 8)), st.lists(st.integers(0, 8)))
@@ -56,3 +57,26 @@ def test_a_long_line_goes_however_many_documents_hold_it(spark):
     rows = [(i, "\n".join([*(line(1000 * i + j) for j in range(3)), line(7), line(1000 * i + 9)])) for i in range(1, 121)]
     got = {r.document.doc_id: r.text for r in remove_common_blocks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert [i for i, text in got.items() if line(7) in text.split("\n")] == [1]
+
+
+def test_a_block_goes_whose_lines_were_first_seen_apart(spark):
+    # Made-up lines of three to five words; only the third document holds them together before the last one.
+    a, b, c = "alpha beta gamma delta", "one two three", "red green blue black white"
+    pad = [line(i) for i in range(20)]
+    rows = [(1, "\n".join([*pad[:4], a])), (2, "\n".join([b, *pad[4:8], c])), (3, "\n".join([*pad[8:11], a, b, c])),
+            (4, "\n".join([*pad[11:15], a, b, c, *pad[15:]])), (5, f"{b}\n{c}")]
+    got = {r.document.doc_id: r for r in remove_common_blocks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[4].text == "\n".join(pad[11:]) and got[4].overlaps == [3]
+    assert got[5].text == "" and got[5].overlaps == [3]
+    assert all(got[i].text == text for i, text in rows[:3])
+
+
+@given(st.lists(st.integers(1, 12), min_size=1, max_size=12), st.data())
+def test_runs_cover_every_block(words, data):
+    a = data.draw(st.integers(0, len(words) - 1))
+    b = data.draw(st.integers(a + 1, len(words)))
+    n = len(words)
+    start, stop, pairing = line_runs(np.arange(n, dtype=np.uint64), np.array(words), np.zeros(n, np.int64), 10)
+    runs = set(zip(start[pairing].tolist(), stop[pairing].tolist()))
+    if sum(words[a:b]) >= 10 or b - a == n:
+        assert {i for x, y in runs if a <= x and y <= b for i in range(x, y)} == set(range(a, b))
