@@ -1,5 +1,7 @@
 """Finds benchmark items that leaked into documents.
 
+Words are compared in lower case and without punctuation.
+
 1. **Windows.** Documents are cut into overlapping windows whose sizes follow
    the items': an item of L words is looked for by windows of under half its
    length, which start so densely that one lies in each half of every copy.
@@ -24,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from sessionlens.llm.documents import ROW_KEY, keyed_rows, keyed_texts, saved
@@ -46,6 +49,21 @@ def window_size(n_words: int) -> int:
     return max((s for s in _SIZES if 2 * (s + _step(s) - 1) <= n_words), default=1)
 
 
+class _PlainWords:
+    """Texts in lower case without punctuation, and where their words stood before."""
+
+    def __init__(self, column: pa.Array):
+        self.marked = pc.replace_substring_regex(pc.utf8_lower(column), r"\pP+", "\x01")
+        self.texts = TextBatch(pc.replace_substring(self.marked, "\x01", ""))
+
+    def places(self) -> np.ndarray:
+        """Place of each word among all words of its text, with those that are punctuation only."""
+        before = TextBatch(self.marked)
+        letters = np.r_[0, np.cumsum(before.inside & (before.data != 1))]
+        full = letters[before.word_end] > letters[before.word_start]
+        return (np.arange(len(full)) - np.repeat(before.first_word[:-1], before.n_words))[full]
+
+
 class _BitCounts:
     """SimHashes of windows of words from running counts of each hash bit.
 
@@ -109,7 +127,7 @@ class _Items:
     """A block of benchmark items, indexed by window size."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        texts = TextBatch(pa.array([t for _, t in items], pa.string()))
+        texts = _PlainWords(pa.array([t for _, t in items], pa.string())).texts
         codes = texts.word_hashes()
         self.ids = [i for i, _ in items]
         self.words = [codes[a:b] for a, b in zip(texts.first_word[:-1], texts.first_word[1:])]
@@ -145,7 +163,8 @@ def _search(items: list[tuple[int, str]], least: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = _Items(items)
         for batch in small_slices(batches):
-            texts = TextBatch(batch.column("text"))
+            plain = _PlainWords(batch.column("text"))
+            texts = plain.texts
             if not len(texts.word_start):
                 continue
             codes, best = texts.word_hashes(), {}
@@ -154,11 +173,13 @@ def _search(items: list[tuple[int, str]], least: float):
                 high = min(start + len(index.words[item]), texts.first_word[text + 1])
                 score = similarity(index.shingles[item], _shingles(codes[low:high]))
                 if score >= max(least, best.get((text, item), (0,))[0] + 1e-12):
-                    best[text, item] = score, int(low - texts.first_word[text]), int(high - low)
+                    best[text, item] = score, low, high - 1
             if best:
+                score, first, last = map(np.array, zip(*best.values()))
+                places = plain.places()
                 rows = batch.drop_columns(["text"]).take(pa.array([text for text, _ in best]))
                 yield pa.RecordBatch.from_arrays(
-                    [*rows.columns, pa.array([index.ids[i] for _, i in best], pa.int64()), *map(pa.array, zip(*best.values()))],
+                    [*rows.columns, pa.array([index.ids[i] for _, i in best], pa.int64()), *map(pa.array, (score, places[first], places[last] - places[first] + 1))],
                     [*rows.schema.names, "item_id", "similarity", "first_word", "n_words"])
     return search
 

@@ -33,3 +33,13 @@ def test_leaks(spark):
     clean = drop_contaminated(docs, benchmark)
     assert clean.count() == len(rows) - len(planted) - 1 and clean.schema == docs.schema
     assert find_leaks(docs, benchmark.limit(0)).count() == 0 and find_leaks(docs.limit(0), benchmark).count() == 0
+
+
+def test_leaks_in_other_case_and_punctuation(spark):
+    # Made-up passages; a dash alone counts as a word of the document.
+    item = "Der Ärger über the old river, which nobody (not even she) had crossed - was gone by noon."
+    copy = "“DER ÄRGER ÜBER THE OLD RIVER WHICH – NOBODY, NOT EVEN SHE, HAD CROSSED WAS GONE BY NOON”"
+    rows = [(1, f"- before , it {copy} and after"), (2, item), (3, "nothing of the kind stands in here - not a word of it")]
+    found = find_leaks(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame([(7, item), (8, "- ... !")], "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.similarity, r.first_word, r.n_words) for r in found.collect()) == [
+        (1, 7, 1.0, 4, len(copy.split())), (2, 7, 1.0, 0, len(item.split()))]
