@@ -3,8 +3,9 @@
 Words are compared in lower case and without punctuation.
 
 1. **Windows.** Documents are cut into overlapping windows whose sizes follow
-   the items': an item of L words is looked for by windows of under half its
-   length, which start so densely that one lies in each half of every copy.
+   the items': an item is looked for by windows of under half its length, and
+   shorter ones where a similar copy may have more than one changed word.  They
+   start so densely that every such copy has a window without a change.
    The item itself is cut into all its windows of that size.
 2. **Fingerprints.** Each window gets a SimHash of 64 bits.  Fingerprints are
    filed under each of four blocks of 16 bits.  Two that differ in at most
@@ -44,9 +45,19 @@ def _step(size: int) -> int:
     return max(1, size // 4)
 
 
-def window_size(n_words: int) -> int:
-    """The largest window of which any half of an item holds a whole one."""
-    return max((s for s in _SIZES if 2 * (s + _step(s) - 1) <= n_words), default=1)
+def unchanged_words(n_words: int, least: float) -> int:
+    """Words that stand together unchanged, at least, in a copy of an item with this similarity."""
+    shingles = n_words - min(SHINGLE, n_words) + 1
+    lost = int(shingles * (1 - least) / (1 + least) + 1e-9)
+    # A changed word between two unchanged stretches costs SHINGLE shingles, an added one costs one less.
+    stretches = lost // (SHINGLE - 1) + 1
+    return -(-(shingles - lost) // stretches) + min(SHINGLE, n_words) - 1
+
+
+def window_size(n_words: int, least: float) -> int:
+    """The largest window of which any half of an item, and the unchanged words of any similar copy, hold a whole one."""
+    room = min(n_words // 2, unchanged_words(n_words, least))
+    return max((s for s in _SIZES if s + _step(s) - 1 <= room), default=1)
 
 
 class _PlainWords:
@@ -126,7 +137,7 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 class _Items:
     """A block of benchmark items, indexed by window size."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], least: float):
         texts = _PlainWords(pa.array([t for _, t in items], pa.string())).texts
         codes = texts.word_hashes()
         self.ids = [i for i, _ in items]
@@ -135,7 +146,7 @@ class _Items:
         by_size = defaultdict(list)
         for i, words in enumerate(self.words):
             if len(words):
-                by_size[window_size(len(words))].append(i)
+                by_size[window_size(len(words), least)].append(i)
         self.sizes = []
         for size, members in by_size.items():
             prints, item, offset = [], [], []
@@ -161,7 +172,7 @@ class _Items:
 
 def _search(items: list[tuple[int, str]], least: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = _Items(items)
+        index = _Items(items, least)
         for batch in small_slices(batches):
             plain = _PlainWords(batch.column("text"))
             texts = plain.texts

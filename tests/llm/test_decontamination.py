@@ -3,7 +3,7 @@ from __future__ import annotations
 import numpy as np
 
 from made_rows import ODD_ROWS, SCHEMA, make_words
-from sessionlens.llm.decontamination import _HammingIndex, drop_contaminated, find_leaks
+from sessionlens.llm.decontamination import _HammingIndex, _step, drop_contaminated, find_leaks, window_size
 
 
 def test_index_finds_all_within_the_radius():
@@ -43,3 +43,15 @@ def test_leaks_in_other_case_and_punctuation(spark):
     found = find_leaks(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame([(7, item), (8, "- ... !")], "item_id long, text string"))
     assert sorted((r.doc_id, r.item_id, r.similarity, r.first_word, r.n_words) for r in found.collect()) == [
         (1, 7, 1.0, 4, len(copy.split())), (2, 7, 1.0, 0, len(item.split()))]
+
+
+def test_a_similar_copy_keeps_an_unchanged_window():
+    for n in range(10, 500):
+        for changes in range(1, n):
+            places = np.linspace(-1, n, changes + 2).round().astype(int)
+            gaps = np.diff(places) - 1
+            kept = np.maximum(gaps - 4, 0).sum()
+            if kept / (2 * (n - 4) - kept) < 0.8:
+                break
+            size = window_size(n, 0.8)
+            assert gaps.max() >= size + _step(size) - 1
