@@ -19,8 +19,6 @@ from pyspark.sql import DataFrame, functions as F
 from sessionlens.llm.text_arrays import StretchHash, TextBatch, covered, mix, repeated, repeats_earlier, small_slices
 
 BUCKETS = 1 << 14
-#: Trusted documents that the target shares are counted over, at most.
-MAX_TRUSTED = 20_000
 #: Nats per word or pair.
 THRESHOLD = -0.05
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -33,24 +31,24 @@ def _ngrams(texts: TextBatch) -> tuple[np.ndarray, np.ndarray]:
     return (hashes % np.uint64(BUCKETS)).astype(np.int64), np.concatenate([text, text[pairs]])
 
 
-def _count(trusted: np.ndarray):
-    """Bucket counts over all texts of a partition, and over those with a trusted id."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
-        for batch in small_slices(batches):
-            buckets, text = _ngrams(TextBatch(batch.column("text")))
-            chosen = np.isin(batch.column("doc_id").fill_null(-1).to_numpy(), trusted) & batch.column("doc_id").is_valid().to_numpy(False)
-            raw += np.bincount(buckets, minlength=BUCKETS)
-            target += np.bincount(buckets[chosen[text]], minlength=BUCKETS)
-        seen = np.flatnonzero(raw)
-        yield pa.RecordBatch.from_pydict({"bucket": seen, "raw": raw[seen], "target": target[seen]})
-    return count
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bucket counts over all texts of a partition, and over the trusted ones."""
+    raw, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+    for batch in small_slices(batches):
+        buckets, text = _ngrams(TextBatch(batch.column("text")))
+        chosen = batch.column("trusted").to_numpy(zero_copy_only=False)
+        raw += np.bincount(buckets, minlength=BUCKETS)
+        target += np.bincount(buckets[chosen[text]], minlength=BUCKETS)
+    seen = np.flatnonzero(raw)
+    yield pa.RecordBatch.from_pydict({"bucket": seen, "raw": raw[seen], "target": target[seen]})
 
 
-def log_ratios(docs: DataFrame, trusted_ids: np.ndarray) -> np.ndarray:
+def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Log ratio of each bucket's share among trusted documents to that among all, with add-one smoothing."""
-    counts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _count(trusted_ids), "bucket long, raw long, target long").groupBy("bucket").agg(
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
+        trusted.withColumn("trusted", F.lit(True)), "doc_id", "left")
+    counts = texts.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted")).mapInArrow(
+        _count, "bucket long, raw long, target long").groupBy("bucket").agg(
         F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas()
     raw, target = np.ones(BUCKETS), np.ones(BUCKETS)
     raw[counts.bucket], target[counts.bucket] = counts.raw + 1, counts.target + 1
@@ -59,13 +57,11 @@ def log_ratios(docs: DataFrame, trusted_ids: np.ndarray) -> np.ndarray:
     return np.log(target / target.sum()) - np.log(raw / raw.sum())
 
 
-def trusted_documents(labels: DataFrame, limit: int = MAX_TRUSTED) -> np.ndarray:
-    """Ids whose labels all say good quality and none says toxic: ``limit`` of them at most, in hash order."""
-    good = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """Ids whose labels all say good quality and none says toxic."""
+    return labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         F.min("quality").alias("quality"), F.max("toxic").alias("toxic")
-    ).filter("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null")
-    rows = good.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit).collect()
-    return np.array([r.doc_id for r in rows], np.int64)
+    ).filter("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").select("doc_id")
 
 
 def _measure(ratios: np.ndarray):

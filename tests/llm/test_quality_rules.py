@@ -34,3 +34,9 @@ def test_measures_and_verdict(spark):
     assert max(by_id[i].score for i, _ in junk) < min(by_id[i].score for i, _ in good)
     assert {r.score for r in judge_quality(docs, labels.limit(0)).collect()} == {0.0}
     assert judge_quality(docs.limit(0), labels).count() == 0
+
+
+def test_every_trusted_document_counts(spark):
+    docs = spark.range(21_000).selectExpr("id as doc_id", "concat('word ', id) as text")
+    labels = docs.selectExpr("doc_id", "1 as quality", "0 as toxic")
+    assert {r.score for r in judge_quality(docs, labels).select("score").distinct().collect()} == {0.0}
