@@ -183,7 +183,7 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = piece_codec(model)
-        for batch in batches:
+        for batch in small_slices(batches, "ids"):
             rows = [r or [] for r in batch.column("ids").to_pylist()]
             texts = [codec.decode(r) for r in rows]
             agree = [a == codec.library.decode(r) for a, r in zip(texts, rows)]

@@ -137,12 +137,13 @@ class TextBatch:
 
 
 def small_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of one slice take about half a megabyte, or are one long text."""
+    """Cut batches so that the texts (or lists of ids) of one slice take about half a megabyte, or are one long text."""
     for batch in batches:
         texts = batch.column(column)
         if not len(texts):
             continue
-        sizes = np.array(pc.binary_length(texts).fill_null(0), np.int64)
+        lengths = pc.list_value_length(texts) if pa.types.is_list(texts.type) else pc.binary_length(texts)
+        sizes = np.array(lengths.fill_null(0), np.int64)
         part = np.cumsum(sizes) // _MAX_SLICE_BYTES
         cuts = np.r_[0, np.flatnonzero(np.diff(part)) + 1, len(texts)]
         for a, b in zip(cuts[:-1], cuts[1:]):
