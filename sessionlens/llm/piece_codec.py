@@ -6,8 +6,9 @@ agenda ordered by score, then by place.  The best pair is merged, its new
 neighbours join the agenda, and so on until no pair is left.  Segments met
 before are looked up.  What is no piece in the end is written as bytes.
 
-Every Arrow batch is also encoded and decoded by the sentencepiece library,
-and each row says whether both agree.
+Segments that an Arrow batch brings up for the first time, and all decoded
+texts, are also worked out by the sentencepiece library, and each row says
+whether both agree.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from sessionlens.llm.text_arrays import small_slices
 from sessionlens.llm.token_ids import tokenizer_path
 
 #: Segments that a Python worker remembers, and the longest of them; it starts afresh beyond that number.
-MAX_SEGMENTS, MAX_REMEMBERED = 500_000, 64
+MAX_SEGMENTS, MAX_REMEMBERED = 800_000, 64
 #: Segments of more characters keep their agenda in a heap.
 SHORT = 100
 _SPACE = "▁"
@@ -75,6 +76,7 @@ class PieceCodec:
         self.surfaces = [b"" if sp.is_control(i) else " ⁇ ".encode() if sp.is_unknown(i) else
                          bytes([int(names[i][3:5], 16)]) if sp.is_byte(i) else names[i].replace(_SPACE, " ").encode() for i in ids]
         self.leading = {i for i in normal if names[i].startswith(_SPACE)}
+        self.n_break = len(sp.encode("\n"))
         self.known: dict[str, bytes] = {}
 
     def merge(self, segment: str) -> bytes:
@@ -125,18 +127,24 @@ class PieceCodec:
                 heappush(agenda, (costs[left], h, left))
         return filter(None, symbols)
 
-    def encode(self, text: str) -> bytes:
-        """Ids of a text as 32-bit integers."""
-        segments = self.segments.findall(self.library.normalize(text))
+    def encode(self, texts: list[str]) -> tuple[list[bytes], list[bool]]:
+        """Ids of each text as 32-bit integers, and whether the library gives the same for all its segments."""
         known = self.known
         if len(known) > MAX_SEGMENTS:
             known.clear()
-        for segment in set(segments).difference(known):
-            known[segment] = self.merge(segment)
-        ids = b"".join([known[segment] for segment in segments])
-        for segment in filter(lambda s: len(s) > MAX_REMEMBERED, set(segments)):
-            del known[segment]
-        return ids
+        rows = [self.segments.findall(self.library.normalize(text)) for text in texts]
+        new = list(set().union(*rows).difference(known))
+        known.update(zip(new, map(self.merge, new)))
+        # The library puts a space before every text; a line break keeps it apart from the segment.
+        theirs = self.library.encode(["\n" + segment for segment in new], num_threads=1)
+        wrong = {segment for segment, ids in zip(new, theirs) if array("i", ids[self.n_break:]).tobytes() != known[segment]}
+        ids = [b"".join([known[segment] for segment in row]) for row in rows]
+        agree = [not wrong.intersection(row) for row in rows] if wrong else [True] * len(rows)
+        for segment in new:
+            # Wrong ones are checked again, and reported, wherever they come up.
+            if len(segment) > MAX_REMEMBERED or segment in wrong:
+                del known[segment]
+        return ids, agree
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids; the space that encoding puts before a text is taken off, and bytes that form no character are replaced."""
@@ -162,14 +170,13 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     ``model`` is the path of a vocabulary file that all executors can read.
     Begin and end ids are not added.  A null text counts as empty and has no
     ids; repeated rows are encoded like any others.  ``ids_agree`` says whether
-    the library gives the same ids.
+    the library gives the same ids for each segment of the text.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = piece_codec(model)
         for batch in small_slices(batches):
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            ids = [codec.encode(t) for t in texts]
-            agree = [a == array("i", b).tobytes() for a, b in zip(ids, codec.library.encode(texts, num_threads=1))]
+            ids, agree = codec.encode(texts)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(ids), pa.array(agree, pa.bool_())], ["doc_id", "ids", "ids_agree"])
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, "doc_id long, ids array<int>, ids_agree boolean")
 

@@ -9,7 +9,7 @@ from hypothesis import given, settings, strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from made_rows import ODD_ROWS, SCHEMA, make_words
-from sessionlens.llm.piece_codec import decode_pieces, encode_pieces, piece_codec, piece_codec_report, segment_pattern
+from sessionlens.llm.piece_codec import PieceCodec, decode_pieces, encode_pieces, piece_codec, piece_codec_report, segment_pattern
 from sessionlens.llm.token_ids import tokenizer_path
 
 PIECE = "piece_bpe_32k.model"
@@ -20,7 +20,8 @@ parts = st.sampled_from(["a", "the", "ing", " ", "  ", "▁", "\n", "é", "😀"
 @given(st.lists(parts).map("".join))
 def test_ids_equal_the_librarys(text):
     codec = piece_codec(tokenizer_path(PIECE))
-    assert np.frombuffer(codec.encode(text), np.int32).tolist() == codec.library.encode(text)
+    (ids,), agree = codec.encode([text])
+    assert np.frombuffer(ids, np.int32).tolist() == codec.library.encode(text) and agree == [True]
 
 
 @settings(max_examples=500, deadline=None)
@@ -30,6 +31,14 @@ def test_any_ids_decode_as_the_library_does(ids):
     assert codec.decode(ids) == codec.library.decode(ids)
 
 
+def test_disagreement_is_reported():
+    codec = PieceCodec(tokenizer_path(PIECE))
+    codec.costs["xq"] = -1e9  # deliberately wrong: such a piece would be merged first
+    codec.pieces["xq"] = 5
+    for _ in range(2):
+        assert codec.encode(["a b", "a xq"])[1] == [True, False]
+
+
 def test_pieces_stay_within_segments():
     assert segment_pattern(["ab", "▁a", "b", ")", "();"]).findall("▁▁ab)▁x();▁") == ["▁▁ab", ")", "▁x", "();", "▁"]
     assert segment_pattern(["a▁b"]).findall("a▁bc") == ["a▁b", "c"]
