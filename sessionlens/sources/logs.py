@@ -2,19 +2,19 @@
 
 Input is a DataFrame with one row per line of every log file
 (``file_path, project_dir, line_no, raw``), either the stored ``log_lines``
-table or the result of :func:`read_log_tree`.  Parsing is a narrow,
+table or lines read from disk by :mod:`sessionlens.sources.log_tree`.  Parsing is a narrow,
 per-row projection (no shuffle): ``from_json`` under a declared schema, never
 schema inference, so it scales with the number of executors.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sessionlens.functions.events import decode_surrogate_escapes, event_time
-from sessionlens.functions.paths import file_name_in_dir, session_id_of
+from sessionlens.functions.paths import session_id_of
 
 # The declared schema of one log event.  Absent and JSON-null fields are NULL.
 # Scalars are read as variants, which remember whether a value was a string, a
@@ -198,89 +198,6 @@ def assert_no_bad_lines(lines: DataFrame) -> None:
         raise BadLineError(f"bad log line {row['file_path']}:{row['line_no']}")
 
 
-def read_log_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Read every ``*.jsonl`` file below ``root`` (any depth) as log lines.
-
-    Returns ``file_path, project_dir, line_no, raw`` with paths relative to the
-    root.  Line numbers follow file order: the text source reads each split in
-    order, so (split start, position in split) orders a file's lines.  Files
-    are read in parallel; the numbering is a window per file, or a
-    range-partitioned count when one file is too large for a single task.
-    """
-    from sessionlens.operators.ordering import positions_in_groups
-
-    root = root.rstrip("/")
-    raw = (
-        spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.jsonl")
-        .text(root)
-        .select(
-            F.col("value").alias("raw"),
-            F.col("_metadata.file_path").alias("_uri"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_pos"),
-        )
-    )
-    numbered = positions_in_groups(raw, "_uri", [F.col("_block").asc(), F.col("_pos").asc()], col="_line")
-    rel = relative_path(F.col("_uri"), root)
-    return numbered.select(
-        rel.alias("file_path"),
-        F.split(rel, "/").getItem(0).alias("project_dir"),
-        F.col("_line").cast("bigint").alias("line_no"),
-        "raw",
-    )
-
-
-def read_session_file(spark: SparkSession, root: str, file_path: str) -> DataFrame:
-    """The lines of one log file (``file_path`` relative to ``root``), in the
-    log-line shape; a missing file raises, as Spark's reader does.
-
-    Only that file is opened, so a timeline needs no scan of the tree.
-    """
-    root = root.rstrip("/")
-    raw = spark.read.text(f"{root}/{file_path}").select(
-        F.col("value").alias("raw"), F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"))
-    w = Window.orderBy("_block", "_pos")  # one file: its lines only
-    return raw.select(F.lit(file_path).alias("file_path"), F.lit(file_path.split("/")[0]).alias("project_dir"),
-                      F.row_number().over(w).cast("bigint").alias("line_no"), "raw")
-
-
-def relative_path(uri, root: str, encoded: bool = True):
-    """Path of a file relative to ``root``.
-
-    ``_metadata.file_path`` is a URI (``file:/a%20b``) and is decoded, with
-    '+' protected because URL decoding would turn it into a space; the
-    binary-file listing gives raw paths (``file:/a b``, ``encoded=False``).
-    """
-    decoded = F.url_decode(F.regexp_replace(uri, r"\+", "%2B")) if encoded else uri
-    stripped = F.regexp_replace(decoded, r"^file:(//)?", "")
-    root_path = root[len("file:"):] if root.startswith("file:") else root
-    return F.when(stripped.startswith(root_path + "/"), F.substring(stripped, len(root_path) + 2, 1 << 30)) \
-        .otherwise(stripped)
-
-
-def list_log_files(spark: SparkSession, root: str) -> DataFrame:
-    """Listing of every file below ``root``: the ``log_files`` shape.
-
-    Uses the binary-file source without reading contents, so only metadata is
-    fetched.  Spark's file listing skips names starting with '_' or '.'.
-    """
-    root = root.rstrip("/")
-    listing = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-        .select("path", "length", "modificationTime")
-    )
-    rel = relative_path(F.col("path"), root, encoded=False)
-    project_dir = F.split(rel, "/").getItem(0)
-    return listing.select(
-        rel.alias("file_path"),
-        project_dir.alias("project_dir"),
-        file_name_in_dir(rel, project_dir).alias("file_name"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-    )
-
-
 # Reference SQL (DuckDB dialect) for the parse, used to test this module
 # against an independent engine.  Defines common table expressions
 # ``parsed``, ``events`` and ``timed`` (events with ``ts``) over a
