@@ -124,6 +124,13 @@ def model_token_usage(events: DataFrame) -> DataFrame:
         F.sum("output_tokens").alias("output_tokens"))
 
 
+def model_daily_usage(events: DataFrame) -> DataFrame:
+    """Replies and tokens per model and UTC day of the event's own time; events without a time count under day NULL."""
+    return events.where(F.col("has_usage")).groupBy(F.to_date("ts").alias("day"), "model").agg(
+        F.count(F.lit(1)).alias("replies"), F.sum("input_tokens").alias("input_tokens"),
+        F.sum("output_tokens").alias("output_tokens"))
+
+
 def daily_activity(events: DataFrame) -> DataFrame:
     """Per UTC day and project directory: events, messages, active session
     files and tokens, over events with a time.  ``events`` must carry
@@ -169,6 +176,11 @@ SELECT model, count(*) AS replies, CAST(sum(input_tokens) AS BIGINT) AS input_to
        CAST(sum(output_tokens) AS BIGINT) AS output_tokens
 FROM timed WHERE has_usage GROUP BY model
 """
+MODEL_DAILY_USAGE_SQL = """
+SELECT CAST(ts AS DATE) AS day, model, count(*) AS replies, CAST(sum(input_tokens) AS BIGINT) AS input_tokens,
+       CAST(sum(output_tokens) AS BIGINT) AS output_tokens
+FROM timed WHERE has_usage GROUP BY ALL
+"""
 DAILY_ACTIVITY_SQL = """
 SELECT CAST(ts AS DATE) AS day, project_dir, count(*) AS events, count(*) FILTER (WHERE has_message) AS messages,
        count(DISTINCT file_path) AS sessions,

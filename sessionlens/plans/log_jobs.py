@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionlens.operators import cookbook, timeline
+from sessionlens.operators import cookbook, requirements, timeline
 from sessionlens.operators.catalog import session_files
-from sessionlens.plans.common import events, largest_file_lines, table
+from sessionlens.plans.common import catalog, events, largest_file_lines, prepare, table
+from sessionlens.session import new_run_dir, written
+from sessionlens.sources.logs import parse_events
+from sessionlens.sources.text_documents import write_documents
 
 PROJECT = "/home/dev/work/platform-api"
 TERM = "docker"
@@ -40,6 +43,10 @@ def model_token_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return cookbook.model_token_usage(events(spark, data_dir))
 
 
+def model_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cookbook.model_daily_usage(events(spark, data_dir))
+
+
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return cookbook.daily_activity(events(spark, data_dir, keep_project_dir=True))
 
@@ -113,9 +120,30 @@ def count_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.count_events(events(spark, data_dir), table(spark, data_dir, "log_files"))
 
 
-def session_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timeline.session_events(events(spark, data_dir), table(spark, data_dir, "log_files"),
-                                   table(spark, data_dir, "prior_sessions"))
+def _stored_sessions(spark: SparkSession, data_dir: str, session_id: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Log lines, listed files and stored sessions, of which ``session_id`` may choose one."""
+    prepare(spark)
+    sessions = table(spark, data_dir, "prior_sessions")
+    chosen = sessions if session_id is None else sessions.where(sessions["session_id"] == session_id)
+    return table(spark, data_dir, "log_lines"), table(spark, data_dir, "log_files"), chosen
+
+
+def session_events(spark: SparkSession, data_dir: str, session_id: str | None = None) -> DataFrame:
+    return timeline.session_events(*_stored_sessions(spark, data_dir, session_id))
+
+
+def session_event_page(spark: SparkSession, data_dir: str, session_id: str | None = None, offset: int = 20, limit: int = 20) -> DataFrame:
+    """One page of the timeline of one stored session, or of each."""
+    return timeline.session_event_page(*_stored_sessions(spark, data_dir, session_id), offset, limit)
+
+
+def project_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requirements that users state, by project; also written as one document for each project."""
+    sessions = catalog(spark, data_dir).sessions.select("session_id", "file_path", "project_id")
+    lines = table(spark, data_dir, "log_lines").join(sessions, "file_path", "left_semi")
+    found = written(requirements.project_requirements(parse_events(lines, content_kind=True), sessions), "requirements")
+    write_documents(requirements.requirement_lines(found), new_run_dir(spark, "requirement-documents"))
+    return found
 
 
 def list_session_files(spark: SparkSession, data_dir: str) -> DataFrame:

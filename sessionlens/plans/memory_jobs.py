@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionlens.operators import consolidation, graph, integrity, memory, similarity
+from sessionlens.operators import consolidation, graph, integrity, memory, past, similarity
 from sessionlens.plans.common import LISTED_AT, prepare, table
 from sessionlens.session import new_run_dir
 
 # Ages and decays are measured up to the listing time of the tables.
 AS_OF = LISTED_AT
+# The moment that the store is restored to for review.
+REVIEWED_AT = dt.datetime(2026, 11, 15, tzinfo=dt.timezone.utc)
 
 
 def _mem(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +85,17 @@ def memory_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
                                       table(spark, data_dir, "memory_changes"))
 
 
+def memories_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = REVIEWED_AT) -> DataFrame:
+    """The memories in force at a past moment."""
+    return past.in_force(_mem(spark, data_dir), table(spark, data_dir, "memory_changes"), as_of).select(
+        "memory_id", "user_id", "domain_id", "project_id", "topic", "content", "version", "created_at", "ended_at")
+
+
+def recurring_lessons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts that several memories hold, and whether they hold for a project, a domain or globally."""
+    return similarity.recurring_lessons(_mem(spark, data_dir))
+
+
 def similar_memory_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.similar_memory_pairs(_mem(spark, data_dir))
 

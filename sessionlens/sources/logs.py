@@ -100,9 +100,13 @@ def _content_is_string() -> Column:
 
 
 def _content(text: Column) -> Column:
-    """Spark's JSON writer escapes characters such as emoji in arrays and objects; strings stay as they are."""
+    """Strings stay as they are, and content that is a number or a boolean gives NULL.
+
+    Spark's JSON writer escapes characters such as emoji in arrays and objects.
+    """
     written = text.rlike(r"^[\[{]") & text.contains("\\u")
-    return F.when(written, F.when(_content_is_string(), text).otherwise(decode_surrogate_escapes(text))).otherwise(text)
+    scalar = text.rlike(r"^(-?[0-9][0-9.eE+-]*|true|false)$")
+    return F.when(scalar, F.when(_content_is_string(), text)).when(written, F.when(_content_is_string(), text).otherwise(decode_surrogate_escapes(text))).otherwise(text)
 
 
 def content_is_text() -> Column:
