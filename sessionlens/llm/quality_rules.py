@@ -18,9 +18,13 @@ from pyspark.sql import DataFrame, functions as F
 
 from sessionlens.llm.text_arrays import StretchHash, TextBatch, covered, mix, repeated, repeats_earlier, small_slices
 
-BUCKETS = 1 << 14
+BUCKETS = 1 << 20
+#: Added to both counts of a bucket, so that rare words say little.
+SMOOTHING = 50
 #: Nats per word or pair.
-THRESHOLD = -0.05
+THRESHOLD = -0.003
+#: Size of the table that tells which documents may be trusted.
+FILTER_BITS = 1 << 24
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 
@@ -32,29 +36,37 @@ def _ngrams(texts: TextBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Bucket counts over all texts of a partition, and over the trusted ones."""
-    raw, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+    """Bucket counts over all texts of a partition."""
+    counts = np.zeros(BUCKETS, np.int64)
     for batch in small_slices(batches):
-        buckets, text = _ngrams(TextBatch(batch.column("text")))
-        chosen = batch.column("trusted").to_numpy(zero_copy_only=False)
-        raw += np.bincount(buckets, minlength=BUCKETS)
-        target += np.bincount(buckets[chosen[text]], minlength=BUCKETS)
-    seen = np.flatnonzero(raw)
-    yield pa.RecordBatch.from_pydict({"bucket": seen, "raw": raw[seen], "target": target[seen]})
+        counts += np.bincount(_ngrams(TextBatch(batch.column("text")))[0], minlength=BUCKETS)
+    seen = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_pydict({"bucket": seen, "n": counts[seen]})
+
+
+def _chosen(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Documents whose id is in ``ids``, at every size by the same kind of join.
+
+    A table of hashed ids, of at most FILTER_BITS bits, keeps most other texts from being moved.
+    """
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    bits = ids.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits"))
+    likely = docs.withColumns({"place": place, "word": F.shiftright(place, 6)}).join(F.broadcast(bits), "word").where(
+        "shiftright(bits, cast(place & 63 as int)) & 1 = 1")
+    return likely.join(ids.hint("shuffle_hash"), "doc_id", "left_semi").select("text")
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
-    """Log ratio of each bucket's share among trusted documents to that among all, with add-one smoothing."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
-        trusted.withColumn("trusted", F.lit(True)), "doc_id", "left")
-    counts = texts.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted")).mapInArrow(
-        _count, "bucket long, raw long, target long").groupBy("bucket").agg(
-        F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas()
-    raw, target = np.ones(BUCKETS), np.ones(BUCKETS)
-    raw[counts.bucket], target[counts.bucket] = counts.raw + 1, counts.target + 1
-    if target.sum() == BUCKETS:  # nothing trusted: every document scores zero
-        return np.zeros(BUCKETS)
-    return np.log(target / target.sum()) - np.log(raw / raw.sum())
+    """Log ratio of each bucket's count among trusted documents to the count that its share of all documents would give."""
+    count = lambda texts, name: texts.mapInArrow(_count, "bucket long, n long").select("bucket", F.col("n").alias(name))
+    counts = count(docs.select("text"), "raw").unionByName(count(_chosen(docs, trusted), "target"), allowMissingColumns=True).groupBy(
+        "bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas()
+    raw, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    raw[counts.bucket], target[counts.bucket] = counts.raw, counts.target.fillna(0)
+    expected = raw * (target.sum() / max(1, raw.sum()))
+    return np.log((target + SMOOTHING) / (expected + SMOOTHING)).astype(np.float32)
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:
@@ -106,7 +118,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHO
     of them repeated) and ``kept``.
 
     A null text counts as empty and fails.  Without trusted documents all
-    scores are zero.
+    scores are zero.  The default threshold suits thousands of trusted
+    documents; with a few hundred, it costs good ones whose words they lack.
     """
     ratios = log_ratios(docs, trusted_documents(labels))
     measured = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
