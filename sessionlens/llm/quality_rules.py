@@ -55,18 +55,27 @@ def _chosen(docs: DataFrame, ids: DataFrame) -> DataFrame:
         F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits"))
     likely = docs.withColumns({"place": place, "word": F.shiftright(place, 6)}).join(F.broadcast(bits), "word").where(
         "shiftright(bits, cast(place & 63 as int)) & 1 = 1")
-    return likely.join(ids.hint("shuffle_hash"), "doc_id", "left_semi").select("text")
+    # An inner join, as the optimizer would move a semi join before the filter.
+    return likely.join(ids.hint("shuffle_hash"), "doc_id").select("text")
+
+
+def _ratios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    raw, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for batch in batches:
+        bucket = batch.column("bucket").to_numpy()
+        raw[bucket], target[bucket] = (batch.column(c).fill_null(0).to_numpy() for c in ("raw", "target"))
+    expected = raw * (target.sum() / max(1, raw.sum()))
+    ratios = np.log((target + SMOOTHING) / (expected + SMOOTHING)).astype(np.float32)
+    yield pa.RecordBatch.from_pydict({"ratios": [ratios.tobytes()]})
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Log ratio of each bucket's count among trusted documents to the count that its share of all documents would give."""
     count = lambda texts, name: texts.mapInArrow(_count, "bucket long, n long").select("bucket", F.col("n").alias(name))
     counts = count(docs.select("text"), "raw").unionByName(count(_chosen(docs, trusted), "target"), allowMissingColumns=True).groupBy(
-        "bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas()
-    raw, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    raw[counts.bucket], target[counts.bucket] = counts.raw, counts.target.fillna(0)
-    expected = raw * (target.sum() / max(1, raw.sum()))
-    return np.log((target + SMOOTHING) / (expected + SMOOTHING)).astype(np.float32)
+        "bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))
+    # One task puts the buckets together; their number is fixed.
+    return np.frombuffer(counts.repartition(1).mapInArrow(_ratios, "ratios binary").first().ratios, np.float32)
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:
