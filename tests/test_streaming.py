@@ -8,8 +8,12 @@ from __future__ import annotations
 import json
 import os
 
+from pyspark.errors import StreamingQueryException
+
 from sessionlens.sources.logs import parse_events
 from sessionlens.streaming.ingest import read_events, start_event_ingest
+from sessionlens.streaming.compacting_table import CompactingTable
+from sessionlens.streaming.project_activity import activity_table, file_activity, merge_activity, project_activity, start_project_activity
 from sessionlens.streaming.session_catalog import (
     read_sessions,
     session_line_facts,
@@ -84,3 +88,40 @@ def test_stream_session_catalog_equals_batch_after_replay(spark, tmp_dir):
                                                  "last_event_at", "event_count").collect())
     assert got == want and len(got) == 3
     assert {r[2] for r in got} == {"b3"}   # first branch by line number, not arrival
+
+
+def test_activity_table_stays_small_and_survives_restarts(spark, tmp_dir, monkeypatch):
+    rows = [(f"p{i % 3}/s{i % 7}.jsonl", f"p{i % 3}", i + 1, json.dumps(
+        {"type": "user", "cwd": f"/home/u/w/p{i % 2}" if i > 50 else None, "message": {"usage": {"input_tokens": i}}})) for i in range(120)]
+    _write_segments(spark, rows, f"{tmp_dir}/src", 12)
+    table = activity_table(f"{tmp_dir}/table", merge_every=4)
+    expected = sorted(map(tuple, _project_figures(spark, file_activity(spark.createDataFrame(rows, SCHEMA)))))
+
+    def run(fail_at=None):
+        calls = []
+        mark = CompactingTable._mark
+        # Made to break off between writing a batch or a merged table and marking it complete.
+        monkeypatch.setattr(CompactingTable, "_mark", lambda self, name: (calls.append(name), len(calls) == fail_at and 1 / 0, mark(self, name)))
+        try:
+            start_project_activity(_stream(spark, f"{tmp_dir}/src"), table, f"{tmp_dir}/checkpoint").awaitTermination()
+        except StreamingQueryException:
+            assert fail_at
+        monkeypatch.undo()
+        assert len(table.folders()) <= 5
+
+    for fail_at in (3, 3, 5, None):
+        run(fail_at)
+    got = lambda: sorted(map(tuple, project_activity(spark, table, "/home/u").collect()))
+    assert got() == expected
+    _drop_last_commit(f"{tmp_dir}/checkpoint")
+    run()
+    assert got() == expected
+    table.compact(spark)
+    assert got() == expected and len(table.folders()) == 1
+
+
+def _project_figures(spark, rows):
+    class Whole:
+        def read(self, spark):
+            return merge_activity(rows)
+    return project_activity(spark, Whole(), "/home/u").collect()
