@@ -75,7 +75,8 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     counts = count(docs.select("text"), "raw").unionByName(count(_chosen(docs, trusted), "target"), allowMissingColumns=True).groupBy(
         "bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))
     # One task puts the buckets together; their number is fixed.
-    return np.frombuffer(counts.repartition(1).mapInArrow(_ratios, "ratios binary").first().ratios, np.float32)
+    row = counts.repartition(1).mapInArrow(_ratios, "ratios binary").first()
+    return np.frombuffer(row.ratios, np.float32) if row else np.zeros(BUCKETS, np.float32)
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:
