@@ -309,7 +309,20 @@ def incremental_catalog(
     else:
         measures = None
     new = build_catalog(log_lines, log_files, home=home, scan_time=scan_time, measures=measures)
+    return upserted_catalog(stored, new), file_manifest(log_files, scan_time)
 
+
+def merged_measures(stored: DataFrame, appended: DataFrame) -> DataFrame:
+    """Measures of files of which only the lines appended since were parsed."""
+    columns = [c for c in stored.columns if c != "file_path"]
+    both = stored.select("file_path", F.lit(0).alias("part"), *columns).unionByName(appended.select("file_path", F.lit(1).alias("part"), *columns))
+    earlier = lambda c: F.min_by(c, F.when(F.col(c).isNotNull(), F.col("part"))).alias(c)
+    how = {"first_cwd": earlier, "git_branch": earlier, "started_at": lambda c: F.min(c).alias(c), "last_event_at": lambda c: F.max(c).alias(c)}
+    return both.groupBy("file_path").agg(*(how.get(c, lambda c: F.sum(c).alias(c))(c) for c in columns))
+
+
+def upserted_catalog(stored: Catalog, new: Catalog) -> Catalog:
+    """A stored catalog with the rows of a new one inserted or updated; nothing is deleted."""
     sessions = _upsert(dedupe_stored_sessions(stored.sessions), new.sessions, "session_id", SESSION_COLUMNS,
                        ["event_count", "last_event_at"])
     projects = _upsert(stored.projects, new.projects, "project_id", PROJECT_COLUMNS, ["session_count", "last_scan"])
@@ -319,8 +332,7 @@ def incremental_catalog(
                        if stored.metadata is not None else new.metadata,
                        "key", METADATA_COLUMNS, ["value", "updated_at"]) \
         if stored.metadata is not None else new.metadata
-    return (Catalog(domains, projects, sessions, metadata, new.file_measures, new.reports),
-            file_manifest(log_files, scan_time))
+    return Catalog(domains, projects, sessions, metadata, new.file_measures, new.reports)
 
 
 # Reference SQL (DuckDB dialect) of the catalog over ``log_lines`` and

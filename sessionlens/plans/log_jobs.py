@@ -141,7 +141,7 @@ def project_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requirements that users state, by project; also written as one document for each project."""
     sessions = catalog(spark, data_dir).sessions.select("session_id", "file_path", "project_id")
     lines = table(spark, data_dir, "log_lines").join(sessions, "file_path", "left_semi")
-    found = written(requirements.project_requirements(parse_events(lines, content_kind=True), sessions), "requirements")
+    found = written(requirements.project_requirements(requirements.file_requirements(parse_events(lines, content_kind=True)), sessions), "requirements")
     write_documents(requirements.requirement_lines(found), new_run_dir(spark, "requirement-documents"))
     return found
 
