@@ -71,14 +71,19 @@ def select_layout(paths: set[str]) -> str | None:
     return None
 
 
+def fits(record: dict, layout: str) -> bool:
+    """Whether the turns of a record are where its layout says: in a list of objects, or in its fields."""
+    each = LAYOUTS[layout].get("each")
+    return each is None or isinstance(record[each], list) and all(isinstance(x, dict) for x in record[each])
+
+
 def turns_of(record: dict, layout: str) -> list[tuple[str, str]]:
     """Role and text of each turn; null is an empty text, and other values are written as JSON."""
     as_text = lambda x: x if isinstance(x, str) else "" if x is None else json.dumps(x, ensure_ascii=False)
     spec = LAYOUTS[layout]
     if "each" in spec:
         roles = spec.get("roles", {})
-        rows = [x if isinstance(x, dict) else {} for x in record[spec["each"]] or []]
-        return [(roles.get(r := as_text(x.get(spec["role"])), r), as_text(x.get(spec["text"]))) for x in rows]
+        return [(roles.get(r := as_text(x.get(spec["role"])), r), as_text(x.get(spec["text"]))) for x in record[spec["each"]]]
     turns = []
     for role, fields in spec["fields"].items():
         names = [f.rstrip("?") for f in fields]
@@ -121,13 +126,15 @@ def _format(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in batch.column("record").to_pylist():
             try:
                 record = json.loads(text or "")
-            except ValueError:
-                record = None
-            paths = field_paths(record)
+                # Half of a surrogate pair is no text that can be stored.
+                json.dumps(record, ensure_ascii=False).encode()
+                paths = field_paths(record)
+            except (ValueError, RecursionError):
+                record, paths = None, set()
             key = fingerprint(paths)
             if key not in layouts:
                 layouts[key] = select_layout(paths)
-            if layouts[key] is None:
+            if layouts[key] is None or not fits(record, layouts[key]):
                 rows.append((key, None, None, None))
             else:
                 rows.append((key, layouts[key], *render(turns_of(record, layouts[key]))))
@@ -149,7 +156,8 @@ def format_chats(records: DataFrame) -> DataFrame:
     and ``layout`` of the record, ``formatted``, and ``loss_spans``: where the
     assistant's texts lie in it, in characters, end exclusive.  A record that is
     no JSON object, or fits no layout, keeps its row with a null layout and
-    null results.
+    null results.  So do records nested too deeply to read, those with half
+    characters, and those whose turns are no list of objects.
     """
     rows = records.select(F.struct(*(F.col(f"`{c}`") for c in records.columns if c != "record")).alias("source"), "record")
     kinds = f"fingerprint string, layout string, formatted string, loss_spans {_SPANS}"

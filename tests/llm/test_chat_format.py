@@ -42,3 +42,15 @@ def test_layouts(spark):
         assert [tuple(t) for t in got[i].turns] == (turns or [])
     assert all(got[i].formatted is None and got[i].loss_text == "" for i in (6, 90, 91, 92))
     assert format_chats(df.limit(0)).count() == 0
+
+
+def test_odd_records_keep_their_row(spark):
+    """Made-up records whose turns are no list of objects, that hold half a character, or are nested very deeply."""
+    odd = ['{"messages": 5}', '{"conversations": true}', '{"messages": "text"}', '{"messages": [1, "a"]}', '{"messages": null}', '[1]', "", None, "5",
+           '{"prompt": "\\ud800", "completion": "x"}', '{"messages": ' + "[" * 5000 + "]" * 5000 + "}", '{"messages": [{"role": "user", "content": "a"}, 5]}']
+    good = ['{"messages": []}', '{"messages": [{"role": null, "content": 5}]}', '{"prompt": "\\ud83d\\ude00", "completion": null}']
+    rows = spark.createDataFrame(list(enumerate(odd + good)), "id int, record string").repartition(1)
+    got = {r.id: r for r in read_chats(format_chats(rows)).select("source.id", "layout", "turns").collect()}
+    assert all(got[i].layout is None and not got[i].turns for i in range(len(odd)))
+    turns = [[tuple(t) for t in got[len(odd) + i].turns] for i in range(3)]
+    assert turns == [[], [("", "5")], [("user", "😀"), ("assistant", "")]]
