@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -219,11 +220,20 @@ def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: str,
     return path
 
 
+def _table_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored table, or None if its path doesn't exist; any other error is passed on."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     """Path of the most recently completed snapshot below ``root``, if any."""
-    try:
-        log = spark.read.parquet(f"{root.rstrip('/')}/_log")
-    except Exception:  # no snapshot written yet
+    log = _table_if_there(spark, f"{root.rstrip('/')}/_log")
+    if log is None:
         return None
     row = log.orderBy(F.col("completed_at").desc(), F.col("snapshot").desc()).select("snapshot").first()
     return row[0] if row else None
@@ -233,11 +243,8 @@ def read_snapshot(spark: SparkSession, path: str) -> Catalog:
     """Read the tables of a snapshot folder back as a :class:`Catalog`."""
     def read(name):
         return spark.read.parquet(f"{path}/{name}")
-    try:
-        measures = read("file_measures")
-    except Exception:  # snapshots from other writers may lack the measures
-        measures = None
-    return Catalog(read("domains"), read("projects"), read("sessions"), read("metadata"), measures)
+    # Snapshots from other writers may lack the measures.
+    return Catalog(read("domains"), read("projects"), read("sessions"), read("metadata"), _table_if_there(spark, f"{path}/file_measures"))
 
 
 # ---------------------------------------------------------------------------

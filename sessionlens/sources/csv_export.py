@@ -1,17 +1,19 @@
 """CSV export that survives a read-back unchanged.
 
-Spark's CSV defaults escape quotes with a backslash and may trim white
-space; the options below double inner quotes and keep outer spaces.  Values
-holding a quote, comma or line break are quoted; NULL is written as an
-empty, unquoted field and an empty string as ``""``, so every value reads
-back unchanged.  (Spark's writer cannot be told to quote values whose only
-special characters are outer spaces; they are written as they are and read
-back unchanged with white-space trimming off.)
+Values holding a quote, comma, line break or outer space are quoted, with inner
+quotes doubled; NULL is written as an empty, unquoted field and an empty string
+as ``""``, so every value reads back unchanged, also where a reader trims white
+space.  Spark's CSV writer can't quote for outer spaces alone, so each row is put
+together as a column and written as text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {
@@ -28,9 +30,24 @@ CSV_OPTIONS = {
 }
 
 
+def csv_field(name: str) -> Column:
+    """A column as one field of a CSV line."""
+    text = F.col(f"`{name}`").cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(text.rlike(r'[",\r\n]|^\s|\s$|^$'), quoted).otherwise(text), F.lit(""))
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a CSV folder (one file per partition, each with a header)."""
-    df.write.options(**CSV_OPTIONS).mode("errorifexists").csv(path)
+    title = ",".join('"' + c.replace('"', '""') + '"' if any(x in c for x in '",\r\n ') else c for c in df.columns)
+
+    def with_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_pydict({"value": [title]})
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"value": batch.column("value")})
+
+    lines = df.select(F.concat_ws(",", *map(csv_field, df.columns)).alias("value"))
+    lines.mapInArrow(with_header, "value string").write.mode("errorifexists").text(path)
 
 
 # Marker for a quoted empty field while reading, so that it is told apart
@@ -41,7 +58,6 @@ _EMPTY_MARK = "\u0000"
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by :func:`write_csv` back with its schema:
     ``""`` gives an empty string and an empty field NULL."""
-    from pyspark.sql import functions as F
     raw = spark.read.options(**{**CSV_OPTIONS, "emptyValue": _EMPTY_MARK}).schema(schema).csv(path)
     return raw.select(*[
         F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)

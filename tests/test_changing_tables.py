@@ -68,3 +68,28 @@ def test_unchanged_files_are_not_parsed_again(spark, folder):
                                  home=HOME, scan_time=LISTED_AT)
     assert rows(cat.sessions) == sessions
     assert os.path.isdir(last.removeprefix("file:"))
+
+
+def test_continued_rebuilds_keep_what_they_found(spark, folder):
+    path, _ = folder
+    store_jobs.rebuild_catalog_incremental(spark, path)
+    first = {r.session_id for r in store_jobs.rebuild_catalog_incremental(spark, path, continued=True).collect()}
+    new = first - {r.session_id for r in spark.read.parquet(f"{path}/prior_sessions.parquet").collect()}
+    # The files of some sessions that only the first run saw are gone from the listing.
+    files = spark.read.parquet(f"{path}/log_files.parquet").cache()
+    gone = [r.file_path for r in files.collect() if r.file_name.removesuffix(".jsonl") in new][:2]
+    kept = files.where(~F.col("file_path").isin(gone))
+    kept.count()
+    kept.write.mode("overwrite").parquet(f"{path}/log_files.parquet")
+    assert gone and {r.session_id for r in store_jobs.rebuild_catalog_incremental(spark, path, continued=True).collect()} == first
+    assert {r.session_id for r in store_jobs.rebuild_catalog_incremental(spark, path).collect()} < first
+
+
+def test_only_a_missing_snapshot_is_none(spark, tmp_dir):
+    from pyspark.errors import AnalysisException
+
+    from sessionlens.operators.catalog import latest_snapshot
+    assert latest_snapshot(spark, f"{tmp_dir}/none") is None
+    os.makedirs(f"{tmp_dir}/broken/_log")
+    with pytest.raises(AnalysisException):
+        latest_snapshot(spark, f"{tmp_dir}/broken")
