@@ -5,12 +5,13 @@ is routed to the tier (context size) that just holds it.  Tiers are packed
 from the longest down: a remainder opens a window of its tier, and the gap is
 filled from shorter tiers, cutting the last piece to fit.  Only the end of a
 partition can leave a window open; it is cut into smaller tiers, so that less
-than one window of the smallest is padded.  Sequences of one tier are gathered
-into steps of the same number of tokens, so that every training step costs
-the same.
+than one window of the smallest is padded.
 
 Each task packs its own partition of the documents as it reads them, a few
-million tokens at a time.  Nothing is shuffled.
+million tokens at a time, and nothing is shuffled.  Afterwards, the sequences of
+one tier are numbered across all partitions and gathered into steps of the same
+number of tokens, so that every training step costs the same: in the whole
+output, only the last step of a tier may be short.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
+from sessionlens.llm.documents import saved
 from sessionlens.llm.text_arrays import small_slices
 from sessionlens.llm.token_ids import tokenizer_path, word_encoder
 
@@ -30,7 +32,7 @@ TIERS = (2048, 1024, 512, 256, 128)
 STEP_TOKENS = 65_536
 _SCHEMA = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64()),
-    ("sequence_id", pa.int64()), ("offset", pa.int64()), ("tier", pa.int64()), ("step_id", pa.int64())])
+    ("sequence_id", pa.int64()), ("offset", pa.int64()), ("tier", pa.int64()), ("part", pa.int64()), ("nth", pa.int64())])
 
 
 class Packer:
@@ -88,26 +90,22 @@ class Packer:
             yield tier, part
 
 
-def _pack(tokenizer: str, tiers: tuple[int, ...], step_tokens: int):
+def _pack(tokenizer: str, tiers: tuple[int, ...]):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, packer = word_encoder(tokenizer), Packer(tiers)
-        first = TaskContext.get().partitionId() << 32
-        sequence, step, open_steps = first, first, {}
+        part = TaskContext.get().partitionId()
+        sequence, of_tier = part << 32, dict.fromkeys(tiers, 0)
 
         def rows(end: bool) -> Iterator[tuple]:
-            nonlocal sequence, step
+            nonlocal sequence
             for tier, window in packer.windows(end):
-                if tier not in open_steps:
-                    open_steps[tier], step = [step, step_tokens // tier], step + 1
                 offset = 0
                 for (doc_id, data), start, length in window:
                     yield (doc_id, start, length, data[4 * start:4 * (start + length)], len(data) // 4, sequence, offset,
-                           tier, open_steps[tier][0])
+                           tier, part, of_tier[tier])
                     offset += length
                 sequence += 1
-                open_steps[tier][1] -= 1
-                if open_steps[tier][1] <= 0:
-                    del open_steps[tier]
+                of_tier[tier] += 1
 
         def batch(end: bool) -> Iterator[pa.RecordBatch]:
             columns = list(zip(*rows(end)))
@@ -136,9 +134,19 @@ def pack_documents(docs: DataFrame, tokenizer: str, tiers: tuple[int, ...] = TIE
     ``offset`` (the piece's place in its sequence), ``tier`` (the sequence's
     size) and ``step_id`` (sequences to train on together).
     """
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _pack(tokenizer, tiers, step_tokens), "doc_id long, start long, length long, ids binary, doc_tokens long,"
-                                              " sequence_id long, offset long, tier long, step_id long")
+    packed = saved(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        _pack(tokenizer, tiers), "doc_id long, start long, length long, ids binary, doc_tokens long,"
+                                 " sequence_id long, offset long, tier long, part long, nth long"), "packed")
+    # Sequences of each tier in earlier partitions, and steps of longer tiers.
+    counts = packed.groupBy("tier", "part").agg((F.max("nth") + 1).alias("n"))
+    earlier = Window.partitionBy("tier").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    places = counts.select("tier", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    in_step = F.greatest(F.lit(1), F.expr(f"{step_tokens} div tier"))
+    steps = counts.groupBy("tier").agg(F.ceil(F.sum("n") / in_step).alias("steps")).select(
+        "tier", F.coalesce(F.sum("steps").over(Window.orderBy(F.desc("tier")).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("first"))
+    step = F.col("first") + F.floor((F.col("before") + F.col("nth")) / in_step)
+    return packed.join(places.join(steps, "tier"), ["tier", "part"]).select(
+        "doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "tier", step.cast("long").alias("step_id"))
 
 
 def packing_report(spark, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -85,4 +85,7 @@ def test_every_id_is_packed_once(spark):
         steps.setdefault(own[0].step_id, []).append(own[0].tier)
     assert sum(sum(r.length for r in s) < s[0].tier for s in by_sequence.values()) <= 3
     assert all(len(set(tiers)) == 1 and sum(tiers) <= 65_536 for tiers in steps.values())
+    small = pack_documents(spark.createDataFrame(rows, SCHEMA).repartition(5), tokenizer_path(BYTE), step_tokens=4096).dropDuplicates(["sequence_id"])
+    sizes = [(r.tier, r["sum(tier)"]) for r in small.groupBy("tier", "step_id").sum("tier").collect()]
+    assert all(sum(t == tier and size < 4096 for t, size in sizes) <= 1 for tier, _ in sizes) and len(sizes) > len({t for t, _ in sizes})
     assert pack_documents(spark.createDataFrame([], SCHEMA), tokenizer_path(BYTE)).count() == 0
