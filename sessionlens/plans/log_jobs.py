@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionlens.operators import cookbook, requirements, timeline
+from sessionlens.operators import cookbook, requirements, timeline, tools, workflows
 from sessionlens.operators.catalog import session_files
 from sessionlens.plans.common import catalog, events, largest_file_lines, prepare, table
 from sessionlens.session import new_run_dir, written
@@ -88,6 +88,12 @@ def tool_usage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return cookbook.tool_usage_stats(events(spark, data_dir, content_kind=True))
 
 
+def common_workflows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequences of tool calls that recur across sessions."""
+    calls = tools.tool_blocks(events(spark, data_dir, content_kind=True)).where("is_call")
+    return workflows.common_workflows(calls)
+
+
 def recent_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return cookbook.recent_activity(events(spark, data_dir), limit=20)
 

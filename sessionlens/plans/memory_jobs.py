@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionlens.operators import consolidation, graph, integrity, memory, past, similarity
+from sessionlens.operators import consolidation, graph, hops, integrity, memory, past, similarity
 from sessionlens.plans.common import LISTED_AT, prepare, table
 from sessionlens.session import new_run_dir
 
@@ -55,6 +55,11 @@ def search_memories(spark: SparkSession, data_dir: str) -> DataFrame:
     return memory.search_memories(_mem(spark, data_dir), table(spark, data_dir, "memory_queries"))
 
 
+def graph_retrieval(spark: SparkSession, data_dir: str, max_hops: int = hops.MAX_HOPS) -> DataFrame:
+    """The memories that each request finds, and those connected to them."""
+    return hops.graph_retrieval(_mem(spark, data_dir), table(spark, data_dir, "memory_links"), table(spark, data_dir, "memory_queries"), max_hops)
+
+
 def search_memories_with_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     return memory.search_memories_with_decay(_mem(spark, data_dir), table(spark, data_dir, "memory_queries"), AS_OF)
 
