@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionlens.operators import consolidation, graph, hops, integrity, memory, past, similarity
+from sessionlens.operators import consolidation, graph, hops, integrity, memory, node_vectors, past, similarity
 from sessionlens.plans.common import LISTED_AT, prepare, table
 from sessionlens.session import new_run_dir
 
@@ -60,6 +60,11 @@ def graph_retrieval(spark: SparkSession, data_dir: str, max_hops: int = hops.MAX
     return hops.graph_retrieval(_mem(spark, data_dir), table(spark, data_dir, "memory_links"), table(spark, data_dir, "memory_queries"), max_hops)
 
 
+def graph_node_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A vector for every memory, session and project, also written as a table below the work folder."""
+    return node_vectors.node_vectors(_mem(spark, data_dir), table(spark, data_dir, "memory_links"))
+
+
 def search_memories_with_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     return memory.search_memories_with_decay(_mem(spark, data_dir), table(spark, data_dir, "memory_queries"), AS_OF)
 
@@ -116,5 +121,3 @@ def near_duplicate_memory_groups(spark: SparkSession, data_dir: str) -> DataFram
 def catalog_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.catalog_integrity(table(spark, data_dir, "prior_sessions"), table(spark, data_dir, "prior_projects"),
                                        table(spark, data_dir, "prior_domains"))
-
-
