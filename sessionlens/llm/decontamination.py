@@ -3,14 +3,15 @@
 Words are compared in lower case and without punctuation.
 
 1. **Windows.** Documents are cut into overlapping windows whose sizes follow
-   the items': an item is looked for by windows of under half its length, and
-   shorter ones where a similar copy may have more than one changed word.  They
-   start so densely that every such copy has a window without a change.
-   The item itself is cut into all its windows of that size.
+   the items'.  An item is looked for by windows of about its own size (two
+   thirds of its length or more, up to 192 words), and by short ones of under
+   half of it, which start so densely that every similar copy has one without a
+   change.  The item itself is cut into all its windows of either size.
 2. **Fingerprints.** Each window gets a SimHash of 64 bits.  Fingerprints are
    filed under each of four blocks of 16 bits.  Two that differ in at most
    three bits agree in a whole block, so looking up the four blocks finds all
-   fingerprints within that distance.
+   fingerprints within that distance.  Long windows often stay within it when
+   a word changes; short ones find the copies where they don't.
 3. **Verification.** A hit says where the item would start.  The item and the
    document's words from there on are compared by their five-word shingles,
    counted with their repeats, and matches of 0.8 or more are reported.
@@ -38,6 +39,8 @@ MAX_BITS = 3
 #: Items and characters that one pass over the documents looks for.
 BLOCK_ITEMS, BLOCK_CHARS = 5_000, 4_000_000
 _SIZES = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128, 192)
+# Windows of an item's own size come in finer steps.
+_ITEM_SIZES = (*_SIZES, 20, 28, 40, 56, 80, 112, 160)
 _BLOCK_SHIFTS = (0, 16, 32, 48)
 
 
@@ -54,6 +57,11 @@ def unchanged_words(n_words: int, least: float) -> int:
     return -(-(shingles - lost) // stretches) + min(SHINGLE, n_words) - 1
 
 
+def item_size(n_words: int) -> int:
+    """The largest window of which any copy of an item holds a whole one."""
+    return max((s for s in _ITEM_SIZES if s + _step(s) - 1 <= n_words), default=1)
+
+
 def window_size(n_words: int, least: float) -> int:
     """The largest window of which any half of an item, and the unchanged words of any similar copy, hold a whole one."""
     room = min(n_words // 2, unchanged_words(n_words, least))
@@ -146,7 +154,8 @@ class _Items:
         by_size = defaultdict(list)
         for i, words in enumerate(self.words):
             if len(words):
-                by_size[window_size(len(words), least)].append(i)
+                for size in {item_size(len(words)), window_size(len(words), least)}:
+                    by_size[size].append(i)
         self.sizes = []
         for size, members in by_size.items():
             prints, item, offset = [], [], []

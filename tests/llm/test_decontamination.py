@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 from made_rows import ODD_ROWS, SCHEMA, make_words
-from sessionlens.llm.decontamination import _HammingIndex, _step, drop_contaminated, find_leaks, window_size
+from sessionlens.llm.decontamination import _HammingIndex, _Items, _step, drop_contaminated, find_leaks, item_size, window_size
+from sessionlens.llm.text_arrays import TextBatch
 
 
 def test_index_finds_all_within_the_radius():
@@ -55,3 +57,13 @@ def test_a_similar_copy_keeps_an_unchanged_window():
                 break
             size = window_size(n, 0.8)
             assert gaps.max() >= size + _step(size) - 1
+
+
+def test_long_windows_are_found_by_near_fingerprints():
+    # Every long window of these copies holds the changed word, so only fingerprints with differing bits can match.
+    items = [(i, " ".join(make_words(i, 150))) for i in range(60)]
+    index = _Items(items, 0.8)
+    index.sizes = [s for s in index.sizes if s[0] == item_size(150)]
+    copies = TextBatch(pa.array([" ".join([*text.split()[:75], "changed", *text.split()[76:]]) for _, text in items]))
+    found = {(text, item) for text, item, _ in index.candidates(copies, copies.word_hashes()).tolist()}
+    assert found <= {(i, i) for i in range(60)} and len(found) >= 0.9 * 60
