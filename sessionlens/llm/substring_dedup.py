@@ -139,8 +139,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         F.min("doc_order").alias("first_doc"), F.max("doc_order").alias("last_doc")
     ).filter("first_doc < last_doc").select("anchor"), "anchor-hashes")
     seeds = saved(anchors.join(shared, "anchor"), "shared-anchors")
-    first = seeds.groupBy("anchor", "context").agg(F.min("doc_order").alias("first_doc"))
-    differ = first.groupBy("anchor").agg((F.count("*") > 1).alias("contexts_differ"))
+    first = saved(seeds.groupBy("anchor", "context").agg(F.min("doc_order").alias("first_doc")), "first-contexts")
+    differ = saved(first.groupBy("anchor").agg((F.min("context") < F.max("context")).alias("contexts_differ")), "differing-contexts")
     contexts = saved(first.join(differ, "anchor"), "anchor-contexts")
     placed = seeds.join(contexts, ["anchor", "context"])
 
