@@ -86,16 +86,17 @@ class _PlainWords:
 class _BitCounts:
     """SimHashes of windows of words from running counts of each hash bit.
 
-    Counts are kept modulo 256, which is enough for windows of up to 255 words.
+    Eight counts share an integer.  They overflow into each other, but the
+    difference of two such integers is right for windows of up to 255 words.
     """
 
     def __init__(self, codes: np.ndarray):
-        bits = np.unpackbits(codes.view(np.uint8).reshape(-1, 8), axis=1)
-        self.counts = np.zeros((len(codes) + 1, 64), np.uint8)
-        np.cumsum(bits, axis=0, dtype=np.uint8, out=self.counts[1:])
+        bits = np.unpackbits(codes.view(np.uint8).reshape(-1, 8), axis=1).view(np.uint64)
+        self.counts = np.zeros((len(codes) + 1, 8), np.uint64)
+        np.cumsum(bits, axis=0, out=self.counts[1:])
 
     def fingerprints(self, starts: np.ndarray, size: int) -> np.ndarray:
-        ones = self.counts[starts + size] - self.counts[starts]
+        ones = (self.counts[starts + size] - self.counts[starts]).view(np.uint8)
         return np.packbits(ones > size // 2, axis=1).view(np.uint64).ravel()
 
 
@@ -169,13 +170,13 @@ class _Items:
     def candidates(self, texts: TextBatch, codes: np.ndarray) -> np.ndarray:
         """Distinct (text, item, first word of the would-be copy)."""
         counts, found = _BitCounts(codes), [np.zeros((0, 3), np.int64)]
+        text = np.repeat(np.arange(texts.size), texts.n_words)
+        place = np.arange(len(text)) - texts.first_word[text]
+        left = texts.n_words[text] - place
         for size, index, item, offset in self.sizes:
-            starts = texts.windows(size)
-            text = np.searchsorted(texts.first_word, starts, side="right") - 1
-            grid = (starts - texts.first_word[text]) % _step(size) == 0
-            starts, text = starts[grid], text[grid]
+            starts = np.flatnonzero((place % _step(size) == 0) & (left >= size))
             query, entry = index.within(counts.fingerprints(starts, size), MAX_BITS).T
-            found.append(np.stack([text[query], item[entry], starts[query] - offset[entry]], axis=1))
+            found.append(np.stack([text[starts[query]], item[entry], starts[query] - offset[entry]], axis=1))
         return np.unique(np.concatenate(found), axis=0)
 
 
