@@ -148,7 +148,7 @@ class PieceCodec:
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids; the space that encoding puts before a text is taken off, and bytes that form no character are replaced."""
-        data = b"".join([self.surfaces[i] for i in ids])
+        data = b"".join(map(self.surfaces.__getitem__, ids))
         first = next((i for i in ids if self.surfaces[i]), None)
         return data[first in self.leading:].decode("utf-8", "replace_each_byte")
 
@@ -164,6 +164,12 @@ def _lists(rows: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(rows), np.int32)))
 
 
+def _rows(lists: pa.Array) -> list[list[int]]:
+    """Lists of numbers, all converted at once; null ones are empty."""
+    numbers, ends = lists.flatten().to_numpy().tolist(), np.cumsum(lists.value_lengths().fill_null(0).to_numpy()).tolist()
+    return [numbers[a:b] for a, b in zip([0, *ends], ends)]
+
+
 def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     """``doc_id``, ``ids`` and ``ids_agree`` for every row of ``docs`` (``doc_id``, ``text``; other columns don't matter).
 
@@ -191,7 +197,7 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = piece_codec(model)
         for batch in small_slices(batches, "ids"):
-            rows = [r or [] for r in batch.column("ids").to_pylist()]
+            rows = _rows(batch.column("ids"))
             texts = [codec.decode(r) for r in rows]
             agree = [a == codec.library.decode(r) for a, r in zip(texts, rows)]
             yield batch.append_column("text", pa.array(texts, pa.string())).append_column("text_agrees", pa.array(agree, pa.bool_()))
