@@ -102,3 +102,10 @@ def test_quoted_blocks_are_no_tool_calls(spark):
     raws = [json.dumps({"type": "user", "message": {"role": "user", "content": c}}) for c in (blocks, json.dumps(blocks), "text", None)]
     got = tool_usage_stats(parse_events(lines_df(spark, raws), content_kind=True)).collect()
     assert [(r.tool_name, r.calls) for r in got] == [("Bash", 1)]
+
+
+def test_events_are_not_taken_for_far_smaller_than_their_lines(spark, small_dir):
+    """Joins choose the side to broadcast by Spark's estimate."""
+    size = lambda df: int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    lines = spark.read.parquet(f"{small_dir}/log_lines.parquet")
+    assert size(parse_events(lines).select("file_path", "line_no", "content")) > size(lines) / 4
