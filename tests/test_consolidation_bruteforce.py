@@ -104,3 +104,21 @@ def test_chained_updates_in_the_written_store(spark, tmp_dir):
     assert links == {("mem_c0", "m"), ("mem_c1", "mem_c0"), ("mem_c2", "mem_c1"), ("mem_c3", "mem_c2"), ("mem_d1", "mem_d0")}
     changes = {r.memory_id: (r.action, r.old_content, r.new_content) for r in spark.read.parquet(f"{run}/memory_changes").collect()}
     assert changes["mem_c1"] == ("UPDATE", "c0", "c1") and changes["mem_d0"] == ("ADD", None, "d0") and len(changes) == 6
+
+
+def test_a_fact_stated_again_is_compared_once(spark, monkeypatch):
+    """The facts are made up for the test."""
+    import datetime as dt
+
+    from sessionlens.operators import consolidation
+
+    pairs = []
+    monkeypatch.setattr(consolidation, "written", lambda df, kind: pairs.append(df.localCheckpoint()) or pairs[-1])
+    memories = spark.read.parquet(os.path.join(data_root(), "sf0.001", "memories.parquet")).limit(0)
+    start = dt.datetime(2026, 12, 1)
+    candidates = spark.createDataFrame(
+        [(f"c{i:03d}", "u", "facts", [1.0] + [0.0] * 383, start + dt.timedelta(seconds=i), False) for i in range(200)],
+        "candidate_id string, user_id string, topic string, embedding array<float>, extracted_at timestamp, forget boolean")
+    got = {r.candidate_id: (r.action, r.target_candidate_id) for r in consolidation_decisions(memories, candidates).collect()}
+    assert got == {"c000": ("ADD", None)} | {f"c{i:03d}": ("IGNORE", "c000") for i in range(1, 200)}
+    assert pairs[0].count() == 1
