@@ -125,3 +125,13 @@ def _project_figures(spark, rows):
         def read(self, spark):
             return merge_activity(rows)
     return project_activity(spark, Whole(), "/home/u").collect()
+
+
+def test_small_files_share_a_batch(spark, tmp_dir):
+    from sessionlens.plans.store_jobs import _line_stream
+
+    spark.createDataFrame(_lines(), SCHEMA).repartition(6).write.parquet(f"{tmp_dir}/log_lines.parquet")
+    query = start_session_catalog(_line_stream(spark, tmp_dir), f"{tmp_dir}/table", f"{tmp_dir}/checkpoint")
+    query.awaitTermination()
+    assert len([name for name in os.listdir(f"{tmp_dir}/table") if name.startswith("batch_id=")]) == 1
+    assert read_sessions(spark, f"{tmp_dir}/table").count() == 3
