@@ -38,8 +38,9 @@ def _start(size: int) -> Column:
 
 
 def _unit(vector: Column) -> Column:
+    """The vector at length one.  The length is an argument, not part of the lambda, which would compute it for each element."""
     length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))
-    return F.transform(vector, lambda x: x / length)
+    return F.zip_with(vector, F.array_repeat(length, F.size(vector)), lambda x, by: x / by)
 
 
 def node_vectors(memories: DataFrame, links: DataFrame, size: int = DIMENSIONS, rounds: int = ROUNDS) -> DataFrame:
@@ -49,16 +50,17 @@ def node_vectors(memories: DataFrame, links: DataFrame, size: int = DIMENSIONS,
     neighbours in every round, so that nodes with many short ways between them
     end up close.  A round is a join and a sum over the edges.  Sums are
     begun before rows are moved, so a project with very many memories is
-    never gathered.  A node without edges keeps its own direction.
+    never gathered.  Spark takes arrays for one element long, so joins are told
+    not to broadcast vectors.  A node without edges keeps its own direction.
     """
     nodes, edges = memory_graph(memories, links)
     edges = written(edges, "graph-edges")
     degrees = edges.groupBy(F.col("a").alias("node")).agg(F.count("*").alias("degree"))
     state = written(nodes.join(degrees, "node", "left").fillna(0, ["degree"]).withColumn("vector", _unit(_start(size))), "node-vectors")
     for _ in range(rounds):
-        near = edges.join(state.select(F.col("node").alias("b"), "vector"), "b").groupBy(F.col("a").alias("node")).agg(
+        near = edges.join(state.select(F.col("node").alias("b"), "vector").hint("merge"), "b").groupBy(F.col("a").alias("node")).agg(
             *(F.sum(F.get("vector", F.lit(i))).alias(f"v{i}") for i in range(size)))
         near = near.select("node", _unit(F.array(*(f"v{i}" for i in range(size)))).alias("near"))
         moved = F.coalesce(_unit(F.zip_with("vector", "near", lambda x, y: x + y)), F.col("vector"))
-        state = written(state.join(near, "node", "left").withColumn("vector", moved).drop("near"), "node-vectors")
+        state = written(state.join(near.hint("merge"), "node", "left").withColumn("vector", moved).drop("near"), "node-vectors")
     return state.select("node_type", "node_id", "degree", F.col("vector").cast("array<float>").alias("embedding"))
