@@ -107,3 +107,30 @@ def test_positions_in_groups_spans_partitions(spark):
             want[(g, r[1])] = (pos, total)
     assert {(r["g"], r["line"]): (r["position"], r["cum"]) for r in got} == want
     assert {(r["g"], r["line"]): (r["position"], r["cum"]) for r in small} == want
+
+
+def _peak_mb(work) -> float:
+    import tracemalloc
+
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_choosing_cells_stays_small_in_memory(spark, monkeypatch):
+    import numpy as np
+    import pandas as pd
+
+    from sessionlens.operators.vector_cells import probes
+
+    requests = spark.createDataFrame([], "id long, embedding array<float>, k int")
+    monkeypatch.setattr(type(requests), "mapInPandas", lambda self, step, schema: step)
+    random = np.random.default_rng(1)
+    step = probes(requests, random.standard_normal((1000, 384)), lambda batch: np.full(1000, 100), "k")
+    batch = pd.DataFrame({"id": range(5000), "embedding": list(random.standard_normal((5000, 384)).astype("float32")), "k": 10})
+    rows = []
+    assert _peak_mb(lambda: rows.append(sum(map(len, step([batch]))))) < 60
+    assert rows == [5000 * 8]
