@@ -145,7 +145,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, tiers: tuple[int, ...] = TIE
     steps = counts.groupBy("tier").agg(F.ceil(F.sum("n") / in_step).alias("steps")).select(
         "tier", F.coalesce(F.sum("steps").over(Window.orderBy(F.desc("tier")).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("first"))
     step = F.col("first") + F.floor((F.col("before") + F.col("nth")) / in_step)
-    return packed.join(places.join(steps, "tier"), ["tier", "part"]).select(
+    # One row for each tier and partition: sent to the pieces, so that these stay where they are.
+    return packed.join(F.broadcast(places.join(steps, "tier")), ["tier", "part"]).select(
         "doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "tier", step.cast("long").alias("step_id"))
 
 

@@ -89,3 +89,9 @@ def test_every_id_is_packed_once(spark):
     sizes = [(r.tier, r["sum(tier)"]) for r in small.groupBy("tier", "step_id").sum("tier").collect()]
     assert all(sum(t == tier and size < 4096 for t, size in sizes) <= 1 for tier, _ in sizes) and len(sizes) > len({t for t, _ in sizes})
     assert pack_documents(spark.createDataFrame([], SCHEMA), tokenizer_path(BYTE)).count() == 0
+
+
+def test_packed_pieces_are_not_moved_to_be_numbered(spark):
+    packed = pack_documents(spark.createDataFrame([], SCHEMA), tokenizer_path(BYTE))
+    plan = packed._jdf.queryExecution().optimizedPlan().toString()
+    assert any("Join Inner" in line and "rightHint=(strategy=broadcast)" in line for line in plan.splitlines())
