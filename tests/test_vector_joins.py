@@ -149,3 +149,13 @@ def test_choosing_cells_stays_small_in_memory(spark, monkeypatch):
     rows = []
     assert _peak_mb(lambda: rows.append(sum(map(len, step([batch]))))) < 60
     assert rows == [5000 * 8]
+
+
+def test_small_blocks_are_compared_together(spark):
+    from sessionlens.operators.vector_join import _block_counts, _with_groups
+
+    rows = spark.createDataFrame([(f"b{i // 2}", f"m{i:03}", [1.0, i % 2 / 100]) for i in range(600)], "b string, id string, embedding array<double>")
+    for metric in ("cos", "l2"):
+        found = block_pairs(rows, block="b", id_col="id", min_score=0.9, metric=metric, tile_rows=100).collect()
+        assert sorted((r.id_a, r.id_b) for r in found) == [(f"m{i:03}", f"m{i + 1:03}") for i in range(0, 600, 2)]
+    assert _with_groups(_block_counts(rows, rows, "b"), "b", 100).select("_group").distinct().count() <= 6
