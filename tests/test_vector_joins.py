@@ -159,3 +159,19 @@ def test_small_blocks_are_compared_together(spark):
         found = block_pairs(rows, block="b", id_col="id", min_score=0.9, metric=metric, tile_rows=100).collect()
         assert sorted((r.id_a, r.id_b) for r in found) == [(f"m{i:03}", f"m{i + 1:03}") for i in range(0, 600, 2)]
     assert _with_groups(_block_counts(rows, rows, "b"), "b", 100).select("_group").distinct().count() <= 6
+
+
+def test_placing_vectors_in_cells_stays_small_in_memory(spark, monkeypatch):
+    import numpy as np
+    import pandas as pd
+
+    from sessionlens.operators.vector_cells import with_cell
+
+    vectors = spark.createDataFrame([], "id long, embedding array<float>")
+    monkeypatch.setattr(type(vectors), "mapInPandas", lambda self, step, schema: step)
+    random = np.random.default_rng(1)
+    centres = random.standard_normal((50, 384))
+    batch = pd.DataFrame({"id": range(20000), "embedding": list(random.standard_normal((20000, 384)).astype("float32"))})
+    placed = []
+    assert _peak_mb(lambda: placed.extend(with_cell(vectors, centres)([batch]))) < 30
+    assert (placed[0]["cell"][:100] == (np.stack(batch["embedding"][:100]) @ centres.T).argmax(axis=1)).all()
